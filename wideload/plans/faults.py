@@ -84,3 +84,53 @@ def read_day_region_partition(spark: SparkSession, base: str) -> DataFrame:
 def read_partition_specs(spark: SparkSession, base: str) -> DataFrame:
     """Rows matching any of several partition specs, each row once."""
     return scan_partition_list(fault_events(spark, base), EXAMPLE_SPECS)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# jobs above; the tests compare each job with its statement.
+FAULT_EVENTS_DEDUP_SQL = """
+SELECT vin, report_id, dtc_code, dtc_status, ecu, mileage_km, event_ts, ds, region,
+       count(*)::BIGINT AS copies
+FROM fault_events
+GROUP BY vin, report_id, dtc_code, dtc_status, ecu, mileage_km, event_ts, ds, region
+"""
+
+FAULT_EVENTS_DAILY_SUMMARY_SQL = """
+SELECT ds, ecu, count(*)::BIGINT AS events, count(DISTINCT vin)::BIGINT AS vehicles,
+       sum(CASE WHEN dtc_status = 'current' THEN 1 ELSE 0 END)::BIGINT AS current_events,
+       avg(mileage_km) AS avg_mileage_km
+FROM (SELECT DISTINCT * FROM fault_events)
+GROUP BY ds, ecu
+"""
+
+FAULT_CODE_COUNTS_SQL = """
+SELECT translate(trim(dtc_code, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS code,
+       count(*)::BIGINT AS events, count(DISTINCT vin)::BIGINT AS vehicles,
+       min(event_ts) AS first_event, max(event_ts) AS last_event
+FROM fault_events
+GROUP BY 1
+"""
+
+FAULT_PARTITION_INVENTORY_SQL = """
+SELECT ds, region, count(*)::BIGINT AS row_count, count(DISTINCT vin)::BIGINT AS vins,
+       min(event_ts) AS first_event, max(event_ts) AS last_event
+FROM fault_events
+GROUP BY ds, region
+"""
+
+READ_DAY_PARTITION_SQL = """
+SELECT vin, report_id, dtc_code, dtc_status, ecu, mileage_km, event_ts, ds, region
+FROM fault_events WHERE ds = '20260315'
+"""
+
+READ_DAY_REGION_PARTITION_SQL = """
+SELECT vin, report_id, dtc_code, dtc_status, ecu, mileage_km, event_ts, ds, region
+FROM fault_events WHERE ds = '20260315' AND region = '03'
+"""
+
+READ_PARTITION_SPECS_SQL = """
+SELECT vin, report_id, dtc_code, dtc_status, ecu, mileage_km, event_ts, ds, region
+FROM fault_events
+WHERE ds = '20260310' OR (ds = '20260310' AND region = '05') OR (ds = '20260312' AND region = '01')
+   OR region = '' OR ds = '20260401'
+"""

@@ -323,3 +323,19 @@ def reject_frame(spark: SparkSession, base: str) -> DataFrame:
         "msg_seq", "msg_partition", "msg_ts", "msg_key", "value", "reason"
     )
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# jobs above that do not depend on strict JSON validation.
+REDELIVERY_AUDIT_SQL = """
+SELECT msg_seq, count(*)::BIGINT AS copies, min(msg_partition) AS msg_partition, min(msg_ts) AS msg_ts
+FROM report_messages GROUP BY msg_seq HAVING count(*) >= 2
+"""
+
+PAYLOAD_SIZE_PROFILE_SQL = """
+SELECT day, count(*)::BIGINT AS messages, sum(b)::BIGINT AS total_bytes, max(b)::BIGINT AS max_bytes,
+       sum(CASE WHEN b > 16384 THEN 1 ELSE 0 END)::BIGINT AS over_16k
+FROM (SELECT DISTINCT msg_seq, CAST(timezone('UTC', msg_ts) AS DATE) AS day, strlen(value) AS b
+      FROM report_messages WHERE value IS NOT NULL)
+GROUP BY day
+"""

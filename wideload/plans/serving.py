@@ -68,3 +68,14 @@ def merged_vehicle_wide_rows(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+SERVING_LATEST_VERSIONS_SQL = """
+SELECT row_key, family, qualifier, value, seq, write_ts, versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier
+                               ORDER BY seq DESC, value DESC, write_ts DESC) AS rn,
+         count(*) OVER (PARTITION BY row_key, family, qualifier)::BIGINT AS versions
+  FROM serving_cells)
+WHERE rn = 1
+"""

@@ -57,3 +57,33 @@ def result_rows_quality_profile(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# jobs above; the tests compare each job with its statement.
+TABLE_ROW_COUNT_SQL = "SELECT count(*)::BIGINT AS row_count FROM result_rows"
+
+TABLE_ROW_TEXT_SQL = """
+SELECT 'id:' || coalesce(id, 'null') || '    name:' || coalesce(value, 'null') AS line FROM result_rows
+"""
+
+RESULT_ID_CONFLICTS_SQL = """
+SELECT id, count(*)::BIGINT AS row_count,
+       (count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END))::BIGINT AS distinct_values
+FROM result_rows WHERE id IS NOT NULL
+GROUP BY id
+HAVING count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) >= 2
+"""
+
+RESULT_ROWS_QUALITY_PROFILE_SQL = """
+WITH long AS (
+  SELECT 'id' AS column_name, id AS v FROM result_rows
+  UNION ALL
+  SELECT 'value' AS column_name, value AS v FROM result_rows
+)
+SELECT column_name, count(*)::BIGINT AS rows, (count(*) - count(v))::BIGINT AS nulls,
+       sum(CASE WHEN v = '' THEN 1 ELSE 0 END)::BIGINT AS empties,
+       sum(CASE WHEN v <> '' AND (starts_with(v, ' ') OR ends_with(v, ' ')) THEN 1 ELSE 0 END)::BIGINT AS padded,
+       count(DISTINCT v)::BIGINT AS distinct_values, max(length(v))::INTEGER AS max_chars
+FROM long GROUP BY column_name
+"""
