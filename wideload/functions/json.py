@@ -35,10 +35,14 @@ def unwrap(wrapped: Column) -> Column:
     return F.variant_get(wrapped, _WRAP_PATH, "variant")
 
 
+def array_wrapped_length(text: Column) -> Column:
+    """Element count of ``[text]``; 1 for one JSON value, NULL when malformed."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+
+
 def is_strict_json(text: Column, wrapped: Column) -> Column:
     """True exactly when ``text`` is one strict JSON value; never NULL."""
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
-    return F.coalesce(wrapped.isNotNull() & single, F.lit(False))
+    return F.coalesce(wrapped.isNotNull() & (array_wrapped_length(text) == F.lit(1)), F.lit(False))
 
 
 def variant_type(v: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wideload.functions.json import is_strict_json, member_text_fields, unwrap, wrapped_variant
+from wideload.functions.json import array_wrapped_length, member_text_fields, unwrap, variant_type, wrapped_variant
 
 ACCEPTED = "accepted"
 NOT_JSON = "not_json"
@@ -41,23 +41,35 @@ def classify(messages: DataFrame, value: str = "value", keep_report: bool = Fals
     wrapped = wrapped_variant(text)
     parsed = messages.select(
         "*",
-        F.inline(
-            F.array(
-                F.struct(
-                    wrapped.alias("_w"),
-                    is_strict_json(text, wrapped).alias("_valid"),
-                )
-            )
-        ),
+        F.inline(F.array(F.struct(wrapped.alias("_w"), array_wrapped_length(text).alias("_n")))),
     )
+    valid = F.coalesce(F.col("_w").isNotNull() & (F.col("_n") == 1), F.lit(False))
     body = unwrap(F.col("_w"))
-    is_null = F.coalesce(F.is_variant_null(body), F.lit(False))
-    fields = F.when(F.col("_valid") & ~is_null, member_text_fields(text, ["vin", "id"]))
+    is_null = valid & F.coalesce(F.is_variant_null(body), F.lit(False))
+    vin_v = F.variant_get(F.col("_w"), "$.k.vin", "variant")
+    id_v = F.variant_get(F.col("_w"), "$.k.id", "variant")
+    # Strings and integers are read from the variant; any other JSON type
+    # (decimals, booleans, objects, arrays) needs its original spelling, which
+    # the variant does not keep, so those rare rows parse the text once more.
+    simple = F.coalesce(variant_type(vin_v), F.lit("STRING")).isin("STRING", "BIGINT") & F.coalesce(
+        variant_type(id_v), F.lit("STRING")
+    ).isin("STRING", "BIGINT")
+    from_text = member_text_fields(text, ["vin", "id"])
+    fields = F.when(
+        valid & ~is_null,
+        F.when(
+            simple,
+            F.struct(
+                F.variant_get(vin_v, "$", "string").alias("vin"), F.variant_get(id_v, "$", "string").alias("id")
+            ),
+        ).otherwise(from_text),
+    )
     staged = parsed.select(
         "*",
         F.inline(
             F.array(
                 F.struct(
+                    valid.alias("_valid"),
                     is_null.alias("_null"),
                     fields.alias("_f"),
                     (body if keep_report else F.lit(None)).alias("_body"),
