@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL run by DuckDB over the same tables."""
+"""Jobs compared with their equivalent SQL, run by DuckDB over the same tables."""
 
 import os
 
@@ -36,7 +36,7 @@ def duck(base: str):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, scale, job, sql):
+def test_matches_equivalent_sql(spark, data_root, scale, job, sql):
     base = os.path.join(data_root, scale)
     expected = bag(duck(base).execute(sql).fetchall())
     assert_same(job(spark, base).collect(), expected)

@@ -86,7 +86,7 @@ def read_partition_specs(spark: SparkSession, base: str) -> DataFrame:
     return scan_partition_list(fault_events(spark, base), EXAMPLE_SPECS)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# Equivalent SQL (DuckDB dialect, tables as views under their names) for the
 # jobs above; the tests compare each job with its statement.
 FAULT_EVENTS_DEDUP_SQL = """
 SELECT vin, report_id, dtc_code, dtc_status, ecu, mileage_km, event_ts, ds, region,

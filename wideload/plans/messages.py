@@ -325,7 +325,7 @@ def reject_frame(spark: SparkSession, base: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# Equivalent SQL (DuckDB dialect, tables as views under their names) for the
 # jobs above that do not depend on strict JSON validation.
 REDELIVERY_AUDIT_SQL = """
 SELECT msg_seq, count(*)::BIGINT AS copies, min(msg_partition) AS msg_partition, min(msg_ts) AS msg_ts

@@ -70,7 +70,7 @@ def merged_vehicle_wide_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names).
+# Equivalent SQL (DuckDB dialect, tables as views under their names).
 SERVING_LATEST_VERSIONS_SQL = """
 SELECT row_key, family, qualifier, value, seq, write_ts, versions FROM (
   SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier

@@ -59,7 +59,7 @@ def result_rows_quality_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# Equivalent SQL (DuckDB dialect, tables as views under their names) for the
 # jobs above; the tests compare each job with its statement.
 TABLE_ROW_COUNT_SQL = "SELECT count(*)::BIGINT AS row_count FROM result_rows"
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wideload.operators.cells import latest_cells
+from wideload.sinks.partitions import overwrite_mode
 
 
 class KeyedTable:
@@ -64,15 +65,20 @@ class KeyedTable:
         batch.select(*self.columns).withColumn("bucket", self._bucket()).write.mode("overwrite").parquet(staging)
         staged = self.spark.read.parquet(staging)
         carry = [c for c in self.columns if c not in self.key and c not in self.order]
-        touched = F.broadcast(staged.select("bucket").distinct())
-        current = self.spark.table(self.name).join(touched, "bucket", "left_semi")
+        # At most ``buckets`` small integers: the partitions this batch touches.
+        touched = [r[0] for r in staged.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        current = self.spark.table(self.name).where(F.col("bucket").isin(touched))
         merged = latest_cells(
             current.unionByName(staged), keys=(*self.key, "bucket"), order=self.order, carry=carry
         ).select(*self.columns, "bucket")
         merged_path = f"{self.root}/merged/{run}"
         merged.write.mode("overwrite").parquet(merged_path)
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        self.spark.read.parquet(merged_path).select(*self.columns, "bucket").write.mode("overwrite").insertInto(self.name)
+        with overwrite_mode(self.spark, "dynamic"):
+            self.spark.read.parquet(merged_path).select(*self.columns, "bucket").write.mode("overwrite").insertInto(
+                self.name
+            )
         self.spark.catalog.refreshTable(self.name)
 
 

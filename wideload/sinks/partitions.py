@@ -7,12 +7,25 @@ default partition, so both read back as NULL.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+@contextmanager
+def overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
+    """Use ``mode`` ('static' or 'dynamic') for partition overwrites within the block."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, "STATIC")
+    spark.conf.set(key, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def create_partitioned_table(spark: SparkSession, name: str, location: str, schema_ddl: str,
                              partition_cols: Sequence[str]) -> None:
     """Register a Parquet table partitioned by ``partition_cols`` at ``location``."""
@@ -36,8 +49,8 @@ def append_partitions(spark: SparkSession, df: DataFrame, name: str) -> None:
 
 def overwrite_dynamic_partitions(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Replace exactly the partitions the incoming rows select; others stay."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    _ordered(spark, df, name).write.mode("overwrite").insertInto(name)
+    with overwrite_mode(spark, "dynamic"):
+        _ordered(spark, df, name).write.mode("overwrite").insertInto(name)
     spark.catalog.refreshTable(name)
 
 

@@ -56,6 +56,7 @@ class ReportIngest:
         self.sql_table = KeyedTable(spark, sql_table, f"{self.root}/sql", CELL_DDL,
                                     key=("row_key", "family", "qualifier"), order=("seq", "value"))
         self.record_transform = record_transform
+        self._current: tuple[DataFrame, DataFrame] | None = None
         self.sinks: list[tuple[str, BatchSink]] = [
             ("rejects", self._write_rejects),
             ("taps", self._write_taps),
@@ -79,19 +80,28 @@ class ReportIngest:
             acc = self.record_transform(acc)
         return latest_cells(to_cells(acc)).select("row_key", "family", "qualifier", "value", "seq")
 
+    def _cells(self, classified: DataFrame) -> DataFrame:
+        if self._current is None or self._current[0] is not classified:
+            self._current = (classified, self._batch_cells(classified).persist())
+        return self._current[1]
+
     def _write_cells(self, classified: DataFrame, batch_id: int) -> None:
-        self.cell_table.write_batch(self._batch_cells(classified), batch_id)
+        self.cell_table.write_batch(self._cells(classified), batch_id)
 
     def _merge_sql(self, classified: DataFrame, batch_id: int) -> None:
-        self.sql_table.merge_batch(self._batch_cells(classified), batch_id)
+        self.sql_table.merge_batch(self._cells(classified), batch_id)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Classify one micro-batch once and hand it to every sink."""
+        """Classify one micro-batch once, resolve its cells once, and hand them
+        to every sink."""
         classified = classify(batch).persist()
         try:
             for _, sink in self.sinks:
                 sink(classified, batch_id)
         finally:
+            if self._current is not None:
+                self._current[1].unpersist()
+                self._current = None
             classified.unpersist()
 
     def start(self, messages: DataFrame, available_now: bool = True,
