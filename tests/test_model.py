@@ -197,3 +197,19 @@ def test_hourly_reject_rates_stream_equals_batch(spark, case):
 
     base, feed = case
     assert_same(hourly_reject_rates_stream(spark, base).collect(), feed.hourly_rejects())
+
+
+def test_reject_reason_trend(spark, case):
+    from collections import Counter
+
+    base, feed = case
+    groups = {}
+    for r in feed.rows:
+        if r["reason"] == "accepted":
+            continue
+        g = groups.setdefault((r["msg_ts"].date(), r["reason"]), [set(), 0, set()])
+        g[0].add(r["msg_seq"])
+        g[1] += 1
+        g[2].add(r["msg_partition"])
+    expected = Counter((d, reason, len(g[0]), g[1], len(g[2])) for (d, reason), g in groups.items())
+    assert_same(messages.reject_reason_trend(spark, base).collect(), expected)

@@ -317,6 +317,21 @@ def payload_member_profile(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def reject_reason_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day and reject reason: distinct rejected messages, rows including
+    redeliveries, and the number of topic partitions they came from. A bad
+    producer shows as a reason that jumps on one day."""
+    rej = rejected(classified(spark, base)).select(
+        utc_day(F.col("msg_ts")).alias("day"), "reason", "msg_seq", "msg_partition"
+    )
+    per_seq = rej.groupBy("day", "reason", "msg_seq", "msg_partition").agg(F.count(F.lit(1)).alias("copies"))
+    return per_seq.groupBy("day", "reason").agg(
+        F.count(F.lit(1)).alias("rejects"),
+        F.sum("copies").cast("bigint").alias("rows"),
+        F.count_distinct("msg_partition").alias("partitions"),
+    )
+
+
 def reject_frame(spark: SparkSession, base: str) -> DataFrame:
     """Rejected messages, unchanged, with their reason."""
     return rejected(classified(spark, base)).select(
