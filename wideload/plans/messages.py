@@ -133,10 +133,15 @@ def shared_report_ids(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_daily_vehicles(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day: exact distinct accepted messages, approximate distinct vins
-    (HyperLogLog++, 1% relative standard deviation)."""
-    acc = accepted_messages(spark, base).select(utc_day(F.col("msg_ts")).alias("day"), "msg_seq", "vin")
+    (HyperLogLog++, 1% relative standard deviation).
+
+    Messages are made distinct first (a message has one vin), so the sketch
+    is kept once per day and task, not once per message as a distinct count
+    beside it would force.
+    """
+    acc = accepted_messages(spark, base).select(utc_day(F.col("msg_ts")).alias("day"), "msg_seq", "vin").distinct()
     return acc.groupBy("day").agg(
-        F.count_distinct("msg_seq").alias("messages"),
+        F.count(F.lit(1)).alias("messages"),
         F.approx_count_distinct("vin", 0.01).cast("double").alias("vehicles"),
     )
 
