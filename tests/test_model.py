@@ -213,3 +213,35 @@ def test_reject_reason_trend(spark, case):
         g[2].add(r["msg_partition"])
     expected = Counter((d, reason, len(g[0]), g[1], len(g[2])) for (d, reason), g in groups.items())
     assert_same(messages.reject_reason_trend(spark, base).collect(), expected)
+
+
+def test_cell_json_messages(spark, case):
+    import json
+    from collections import Counter
+
+    from wideload.plans.outputs import cell_json_messages
+
+    base, feed = case
+    got = Counter()
+    for r in cell_json_messages(spark, base).collect():
+        members = json.loads(r.message, object_pairs_hook=list)
+        assert [k for k, _ in members] == ["rowKey", "cf", "columnName", "value"]
+        got[(r.seq, *[v for _, v in members])] += 1
+    expected = Counter((r["msg_seq"], r["vin"], "cf1", r["id"], r["value"]) for r in feed.accepted())
+    assert got == expected
+
+
+def test_stage_taps(spark, case):
+    from collections import Counter
+
+    from wideload.plans.outputs import stage_tap_audit
+
+    base, feed = case
+    rows = stage_tap_audit(spark, base).collect()
+    by_stage = Counter(r.stage for r in rows)
+    assert by_stage["raw"] == len(feed.rows)
+    assert by_stage["not_json"] == sum(1 for r in feed.rows if r["reason"] == "not_json")
+    assert by_stage["accepted"] == by_stage["cell"] == len(feed.accepted())
+    raw = Counter((r.seq, r.text) for r in rows if r.stage == "raw")
+    expected = Counter((r["msg_seq"], "printSourceDs22====" + (r["value"] if r["value"] is not None else "null")) for r in feed.rows)
+    assert raw == expected
