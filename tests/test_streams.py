@@ -60,3 +60,15 @@ def test_stream_upsert_equals_batch_merge(spark, data_root):
     batch = merged_serving_cells(spark, base).drop("source")
     assert bag(streams.stream_upsert_serving(spark, base).collect()) == bag(batch.collect())
     assert current is not None and messages is not None
+
+
+def test_bounded_dedup_with_generous_delay_equals_distinct_rows(spark, data_root):
+    from wideload.streaming.monitors import deduplicated, run_append
+
+    configure(spark)
+    base = os.path.join(data_root, "odd")
+    stream = file_message_stream(spark, base, file_glob="report_messages.parquet")
+    root = scratch_path(spark, "bounded-dedup")
+    await_all(run_append(deduplicated(stream, "3650 days"), f"{root}/out", f"{root}/ck"))
+    got = spark.read.parquet(f"{root}/out").select("msg_seq", "msg_partition", "msg_ts", "msg_key", "value")
+    assert bag(got.collect()) == bag(spark.read.parquet(f"{base}/report_messages.parquet").distinct().collect())
