@@ -8,7 +8,7 @@ second staging folder and overwrites exactly those buckets. Replaying a batch
 changes nothing, because the merge keeps the greater row, and a failure
 before the overwrite leaves the table as it was.
 
-For an external database the same contract is met by :class:`JdbcKeyedTable`,
+For an external database the same behaviour comes from :class:`JdbcKeyedTable`,
 which stages with ``write.jdbc`` and runs the database's MERGE.
 """
 
