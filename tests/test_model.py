@@ -121,7 +121,7 @@ def test_sessions_with_small_buckets_agree(spark, case):
     from wideload.plans.common import accepted_messages
 
     base, feed = case
-    acc = accepted_messages(spark, base).select("vin", "msg_ts", "msg_seq", "id").distinct()
+    acc = accepted_messages(spark, base).select("vin", "msg_ts", "msg_seq", "id")
     out = sessionize(acc, key="vin", ts="msg_ts", seq="msg_seq", item="id", gap_seconds=1800, bucket_seconds=600)
     assert_same(out.collect(), feed.sessions())
     assert F is not None

@@ -251,7 +251,7 @@ def vehicle_last_report(spark: SparkSession, base: str) -> DataFrame:
 def vehicle_diagnostic_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Each vehicle's accepted reports grouped into sessions split by more than
     30 minutes of silence."""
-    acc = accepted_messages(spark, base).select("vin", "msg_ts", "msg_seq", "id").distinct()
+    acc = accepted_messages(spark, base).select("vin", "msg_ts", "msg_seq", "id")
     return sessionize(acc, key="vin", ts="msg_ts", seq="msg_seq", item="id", gap_seconds=1800)
 
 
