@@ -61,14 +61,12 @@ def read_partitioned(spark: SparkSession, path: str, schema: str | None = None)
     """
     reader = spark.read.option("basePath", path)
     if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("recursiveFileLookup", "false")
-    prev = spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled", "true")
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+        return reader.schema(schema).parquet(path)
+    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    previous = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
     try:
-        df = reader.parquet(path)
-        df.schema  # resolve the file index while inference is off
+        # The file index, with its partition values, is built by this call.
+        return reader.parquet(path)
     finally:
-        spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", prev)
-    return df
+        spark.conf.set(key, previous)
