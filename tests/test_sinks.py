@@ -150,3 +150,22 @@ def test_bulk_files_pair_action_and_document(spark):
     back = {r.doc_id: r.document for r in read_bulk_files(spark, path).collect()}
     assert back == {"d1": '{"a":1}', "d2": '{  "b": "x" }'}
     assert F is not None
+
+
+def test_merge_statement_keeps_the_greater_version():
+    """The MERGE issued for table formats, run by an in-process engine on
+    replayed and reordered batches."""
+    import duckdb
+
+    from wideload.sinks.keyed import MergeIntoKeyedTable
+
+    m = MergeIntoKeyedTable.__new__(MergeIntoKeyedTable)
+    m.name, m.key, m.order = "serving", ("row_key", "family", "qualifier"), ("seq", "value")
+    con = duckdb.connect()
+    con.execute("CREATE TABLE serving (row_key VARCHAR, family VARCHAR, qualifier VARCHAR, value VARCHAR, seq BIGINT)")
+    for batch in (BATCH1, BATCH0, BATCH1, BATCH0, [("A", "cf1", "r2", "other2", 2)]):
+        con.execute("CREATE OR REPLACE TABLE stg (row_key VARCHAR, family VARCHAR, qualifier VARCHAR, value VARCHAR, seq BIGINT)")
+        con.executemany("INSERT INTO stg VALUES (?, ?, ?, ?, ?)", batch)
+        con.execute(m.merge_sql("stg"))
+    got = set(con.execute("SELECT * FROM serving").fetchall())
+    assert got == {("A", "cf1", "r1", "second", 4), ("A", "cf1", "r2", "other2", 2), ("B", "cf1", "r1", "newer", 5)}

@@ -114,3 +114,44 @@ class JdbcKeyedTable:
             stmt.close()
         finally:
             conn.close()
+
+
+class MergeIntoKeyedTable:
+    """The same merge on a table format that supports ``MERGE INTO`` (such as
+    Delta Lake or Apache Iceberg): only files holding matched keys are
+    rewritten, so a batch costs what it touches, not the table size.
+
+    The batch is resolved to one row per key, registered as the staging view,
+    and merged with the greater (seq, value) winning. Needs the format's
+    package on the classpath and a catalog table created with it.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, key: Sequence[str] = ("row_key", "family", "qualifier"),
+                 order: Sequence[str] = ("seq", "value")):
+        self.spark = spark
+        self.name = name
+        self.key = tuple(key)
+        self.order = tuple(order)
+
+    def merge_sql(self, staging_view: str) -> str:
+        """The MERGE statement for one staged batch."""
+        on = " AND ".join(f"t.{k} = s.{k}" for k in self.key)
+        newer = " OR ".join(
+            "(" + " AND ".join([*(f"s.{p} = t.{p}" for p in self.order[:i]), f"s.{c} > t.{c}"]) + ")"
+            for i, c in enumerate(self.order)
+        )
+        return (
+            f"MERGE INTO {self.name} t USING {staging_view} s ON {on} "
+            f"WHEN MATCHED AND ({newer}) THEN UPDATE SET * "
+            f"WHEN NOT MATCHED THEN INSERT *"
+        )
+
+    def merge_batch(self, batch: DataFrame, batch_id: int | str) -> None:
+        carry = [c for c in batch.columns if c not in self.key and c not in self.order]
+        staged = latest_cells(batch, keys=self.key, order=self.order, carry=carry).select(*batch.columns)
+        view = f"_staged_{abs(hash((self.name, str(batch_id)))) % 10**9}"
+        staged.createOrReplaceTempView(view)
+        try:
+            self.spark.sql(self.merge_sql(view))
+        finally:
+            self.spark.catalog.dropTempView(view)
