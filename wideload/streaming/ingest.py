@@ -47,14 +47,17 @@ class ReportIngest:
     """Sinks of the report stream rooted at ``root`` (a shared folder)."""
 
     def __init__(self, spark: SparkSession, root: str, sql_table: str, checkpoint: str,
-                 record_transform: Callable[[DataFrame], DataFrame] | None = None):
+                 record_transform: Callable[[DataFrame], DataFrame] | None = None,
+                 sql_sink: object | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.checkpoint = checkpoint
         self.writer = writer_name(checkpoint)
         self.cell_table = CellTable(spark, f"{self.root}/wide", writer=self.writer)
-        self.sql_table = KeyedTable(spark, sql_table, f"{self.root}/sql", CELL_DDL,
-                                    key=("row_key", "family", "qualifier"), order=("seq", "value"))
+        # Any object with merge_batch(df, batch_id): the bucketed catalog table
+        # by default, or a JdbcKeyedTable / MergeIntoKeyedTable in production.
+        self.sql_table = sql_sink or KeyedTable(spark, sql_table, f"{self.root}/sql", CELL_DDL,
+                                                key=("row_key", "family", "qualifier"), order=("seq", "value"))
         self.record_transform = record_transform
         self._current: tuple[DataFrame, DataFrame] | None = None
         self.sinks: list[tuple[str, BatchSink]] = [
@@ -119,7 +122,7 @@ class ReportIngest:
         return self.cell_table.current()
 
     def sql_rows(self) -> DataFrame:
-        """The SQL serving table's rows."""
+        """The SQL serving table's rows (for sinks that can be read back)."""
         return self.sql_table.read()
 
     def rejects(self) -> DataFrame:
