@@ -40,17 +40,29 @@ def _ordered(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+def _partition_columns(spark: SparkSession, name: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+
+
+def _clustered(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Rows grouped by target partition before writing, so each partition gets
+    a few well-sized files instead of one small file per writing task.
+    Adaptive execution splits a hot partition over several tasks and merges
+    small ones (the rebalance hint)."""
+    return _ordered(spark, df, name).hint("rebalance", *_partition_columns(spark, name))
+
+
 def append_partitions(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Append rows, each to the partition its values select; new partitions
     are created as needed."""
-    _ordered(spark, df, name).write.mode("append").insertInto(name)
+    _clustered(spark, df, name).write.mode("append").insertInto(name)
     spark.catalog.refreshTable(name)
 
 
 def overwrite_dynamic_partitions(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Replace exactly the partitions the incoming rows select; others stay."""
     with overwrite_mode(spark, "dynamic"):
-        _ordered(spark, df, name).write.mode("overwrite").insertInto(name)
+        _clustered(spark, df, name).write.mode("overwrite").insertInto(name)
     spark.catalog.refreshTable(name)
 
 
