@@ -9,7 +9,7 @@ from tests.model import Feed
 from tests.util import assert_same, bag
 from wideload.plans import current, messages, streams
 from wideload.session import configure, scratch_path
-from wideload.sources.messages import file_message_stream
+from wideload.sources.messages import file_message_stream, table_stream
 from wideload.streaming.ingest import ReportIngest
 from wideload.streaming.monitors import await_all
 
@@ -67,8 +67,26 @@ def test_bounded_dedup_with_generous_delay_equals_distinct_rows(spark, data_root
 
     configure(spark)
     base = os.path.join(data_root, "odd")
-    stream = file_message_stream(spark, base, file_glob="report_messages.parquet")
+    stream = table_stream(spark, base, "report_messages")
     root = scratch_path(spark, "bounded-dedup")
     await_all(run_append(deduplicated(stream, "3650 days"), f"{root}/out", f"{root}/ck"))
     got = spark.read.parquet(f"{root}/out").select("msg_seq", "msg_partition", "msg_ts", "msg_key", "value")
     assert bag(got.collect()) == bag(spark.read.parquet(f"{base}/report_messages.parquet").distinct().collect())
+
+
+def test_stream_reads_a_table_stored_as_part_files(spark, data_root):
+    """The same table as one file or as a folder of part files streams alike."""
+    configure(spark)
+    base = os.path.join(data_root, "sf0.001")
+    folder = scratch_path(spark, "parts")
+    spark.read.parquet(f"{base}/report_messages.parquet").repartition(3).write.parquet(f"{folder}/report_messages.parquet")
+    a = bag(streams.stream_dedup_redeliveries(spark, base).collect())
+    b = bag(streams.stream_dedup_redeliveries(spark, folder).collect())
+    assert a == b and sum(a.values()) > 0
+
+
+def test_cell_table_reads_empty_before_first_batch(spark):
+    from wideload.sinks.cells import CellTable
+
+    t = CellTable(spark, scratch_path(spark, "empty-cells"))
+    assert t.current().count() == 0

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wideload.operators.cells import CELL_KEY, latest_cells
@@ -19,6 +20,17 @@ from wideload.operators.cells import CELL_KEY, latest_cells
 CELL_SCHEMA = "row_key string, family string, qualifier string, value string, seq bigint"
 
 
+def read_or_empty(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
+    """Parquet folder ``path`` read with ``schema_ddl``; an empty table when
+    nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema_ddl).option("basePath", path).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema_ddl)
+
+
 class CellTable:
     """Cell versions under ``root``; ``writer`` separates independent writers
     (a stream checkpoint restarts batch ids at zero, so each checkpoint is
@@ -43,13 +55,10 @@ class CellTable:
         self.write_batch(cells, f"put-{uuid.uuid4().hex}")
 
     def versions(self) -> DataFrame:
-        """Every stored cell version."""
-        return (
-            self.spark.read.schema(CELL_SCHEMA + ", writer string, batch string")
-            .option("basePath", f"{self.root}/cells")
-            .parquet(f"{self.root}/cells")
-            .select("row_key", "family", "qualifier", "value", "seq")
-        )
+        """Every stored cell version (none before the first batch)."""
+        return read_or_empty(
+            self.spark, f"{self.root}/cells", CELL_SCHEMA + ", writer string, batch string"
+        ).select("row_key", "family", "qualifier", "value", "seq")
 
     def current(self) -> DataFrame:
         """The visible cells: per cell key the greatest (seq, value)."""

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wideload.operators.cells import latest_cells, to_cells
 from wideload.operators.validate import accepted, classify, rejected
-from wideload.sinks.cells import CellTable
+from wideload.sinks.cells import CellTable, read_or_empty
 from wideload.sinks.export import tap_rows
 from wideload.sinks.keyed import KeyedTable
 
@@ -127,8 +127,12 @@ class ReportIngest:
 
     def rejects(self) -> DataFrame:
         """Every rejected message, each input row once."""
-        return self.spark.read.parquet(f"{self.root}/rejects").drop("writer", "batch")
+        schema = "msg_seq bigint, msg_partition int, msg_ts timestamp, msg_key string, value string, reason string"
+        return read_or_empty(self.spark, f"{self.root}/rejects", schema + ", writer string, batch string").drop(
+            "writer", "batch"
+        )
 
     def taps(self) -> DataFrame:
         """Every stage-tap row."""
-        return self.spark.read.parquet(f"{self.root}/taps").drop("writer", "batch")
+        schema = "stage string, seq bigint, text string, writer string, batch string"
+        return read_or_empty(self.spark, f"{self.root}/taps", schema).drop("writer", "batch")
