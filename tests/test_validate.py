@@ -91,7 +91,9 @@ def test_parses_are_not_repeated_by_filters(spark):
     configure(spark)
     df = spark.createDataFrame([(1, CASES[0][0])], "msg_seq bigint, value string")
     plan = classify(df).where(F.col("reason") == "accepted")._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("parse_json") <= 1 and plan.count("from_json") <= 1
+    # The two full parses run once per row; the text is read again only in
+    # the guarded fallback for members that are not strings or integers.
+    assert plan.count("parseJson(") == 1 and plan.count("lengthOfJsonArray(") == 1
 
 
 # Made-up reportTime members and the kind each should get.

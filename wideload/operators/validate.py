@@ -33,9 +33,9 @@ def classify(messages: DataFrame, value: str = "value", keep_report: bool = Fals
     variant column ``report`` so later steps can read other members without
     parsing the text again.
 
-    The expensive parts (two parses and the member read) are computed in one
-    projection behind a generator, so filters on ``reason`` cannot be pushed
-    beneath it and re-run the parses.
+    The expensive parts (two parses and the member reads) are computed
+    behind generators, so filters on ``reason`` cannot be pushed beneath them
+    and re-run the parses.
     """
     text = F.col(value)
     wrapped = wrapped_variant(text)
@@ -51,18 +51,18 @@ def classify(messages: DataFrame, value: str = "value", keep_report: bool = Fals
     # Strings and integers are read from the variant; any other JSON type
     # (decimals, booleans, objects, arrays) needs its original spelling, which
     # the variant does not keep, so those rare rows parse the text once more.
+    # That fallback stays outside the generator below, which keeps the
+    # generator in generated code.
     simple = F.coalesce(variant_type(vin_v), F.lit("STRING")).isin("STRING", "BIGINT") & F.coalesce(
         variant_type(id_v), F.lit("STRING")
     ).isin("STRING", "BIGINT")
-    from_text = member_text_fields(text, ["vin", "id"])
     fields = F.when(
         valid & ~is_null,
-        F.when(
-            simple,
-            F.struct(
-                F.variant_get(vin_v, "$", "string").alias("vin"), F.variant_get(id_v, "$", "string").alias("id")
-            ),
-        ).otherwise(from_text),
+        F.struct(
+            simple.alias("simple"),
+            F.variant_get(vin_v, "$", "string").alias("vin"),
+            F.variant_get(id_v, "$", "string").alias("id"),
+        ),
     )
     staged = parsed.select(
         "*",
@@ -77,8 +77,9 @@ def classify(messages: DataFrame, value: str = "value", keep_report: bool = Fals
             )
         ),
     )
-    vin = F.col("_f.vin")
-    rid = F.col("_f.id")
+    from_text = member_text_fields(F.col(value), ["vin", "id"])
+    vin = F.when(F.col("_f.simple"), F.col("_f.vin")).when(F.col("_f").isNotNull(), from_text.getField("vin"))
+    rid = F.when(F.col("_f.simple"), F.col("_f.id")).when(F.col("_f").isNotNull(), from_text.getField("id"))
     reason = (
         F.when(~F.col("_valid"), F.lit(NOT_JSON))
         .when(F.col("_null"), F.lit(NULL_RECORD))
