@@ -49,7 +49,7 @@ def scan_partition_list(df: DataFrame, specs: Iterable[Mapping[str, str | None]]
     """
     conds = [spec_condition(s) for s in specs]
     if not conds:
-        return df.limit(0)
+        return df.where(F.lit(False))
     return df.where(reduce(lambda a, b: a | b, conds))
 
 
