@@ -55,3 +55,10 @@ def test_width_profile_moves_no_payload(spark, base):
 def test_orphan_join_skips_null_report_ids(spark, base):
     p = plan(current.orphan_fault_events(spark, base))
     assert "isnotnull(report_id" in p
+
+
+def test_last_position_moves_no_payload(spark, base):
+    p = plan(current.vehicle_last_position(spark, base))
+    for m in re.finditer(r"Exchange hashpartitioning\(([^)]*)\)", p):
+        assert "value" not in m.group(1)
+    assert all("value#" not in line.split("output=")[-1] for line in p.splitlines() if "Aggregate" in line)
