@@ -38,22 +38,42 @@ class WordIds(dict):
 
     The tokenizer drops white space and never joins characters across it, so a
     text's ids are those of its words in turn. Each distinct word is encoded once
-    and remembered; the memory is emptied at ``most`` words.
+    and remembered; the memory is emptied at ``most`` words. It also lowers all
+    letters and parts letters and digits from signs, so capitals and a closing
+    sign need no encoding of their own.
     """
 
     def __init__(self, path: str, most: int = 1_000_000):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.encode = Tokenizer.from_file(path).encode
+        tokenizer = Tokenizer.from_file(path)
+        self.encode, self.split_word = tokenizer.encode, tokenizer.model.tokenize
+        # How the model spells the letters of the Latin blocks.
+        self.spelling = {
+            ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0]
+            for c in map(chr, range(0x180)) if c.isalpha() and c == c.lower()
+        }
+        self.letters = frozenset(map(chr, self.spelling))
         self.most = most
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.most:
             self.clear()
-        ids = array("I", self.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids)
-        self[word] = out = ids.tobytes()
-        return out
+        # Names of special tokens stand in angle brackets and keep their case.
+        lower = word if b"<" in word else word.lower()
+        if lower != word:
+            ids = self[lower]
+        elif word[-1:] in b".,;:!?" and word[-2:-1].isalnum():
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            text = word.decode("utf-8", "replace")
+            if self.letters.issuperset(text):
+                ids = array("I", [t.id for t in self.split_word(text.translate(self.spelling))]).tobytes()
+            else:
+                ids = array("I", self.encode(text, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
 
     def of(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
