@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wideload.session import scratch_path
@@ -23,6 +23,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def filter_before_joins(spark: SparkSession) -> None:
+    """Let Spark filter the large side of a join by a Bloom filter of the small
+    side's keys, before it moves any text. By default it does so only from 10 GB."""
+    prefix = "spark.sql.optimizer.runtime.bloomFilter"
+    spark.conf.set(f"{prefix}.applicationSideScanSizeThreshold", "1m")
+    spark.conf.set(f"{prefix}.creationSideThreshold", "64m")
+
+
 def text_bytes(column: str = "text") -> Column:
     """The UTF-8 bytes of a text column; a null text is empty."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")

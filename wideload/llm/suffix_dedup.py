@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from wideload.llm.common import block_pairs, group_starts, row_key, saved, text_bytes, whole_groups
+from wideload.llm.common import block_pairs, filter_before_joins, group_starts, row_key, saved, text_bytes, whole_groups
 from wideload.sources.tables import scan_table
 
 LENGTH = 400
@@ -36,9 +36,9 @@ BLOCK_ROWS = 8192
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 ANCHORS_TYPE = pa.list_(pa.struct([
-    ("at", pa.int64()), ("gram", pa.int64()), ("around", pa.binary()),
+    ("at", pa.int64()), ("gram", pa.int64()), ("around", pa.int64()), ("first", pa.int64()), ("end", pa.int64()),
 ]))
-ANCHORS_DDL = "array<struct<at:long, gram:long, around:binary>>"
+ANCHORS_DDL = "array<struct<at:long, gram:long, around:long, first:long, end:long>>"
 OUTSIDE = 256
 
 
@@ -98,8 +98,8 @@ def around(text: bytes, at: int, length: int, gram: int) -> tuple[int, int]:
 
 
 def anchors(text: Column, length: int, gram: int) -> Column:
-    """The anchors of texts given as bytes: place, gram hash, and a 128-bit hash of
-    the part of the text around it."""
+    """The anchors of texts given as bytes: place, gram hash, and the hash and range
+    of the part of the text around it."""
 
     @F.arrow_udf(ANCHORS_DDL)
     def per_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -111,7 +111,8 @@ def anchors(text: Column, length: int, gram: int) -> Column:
                 found = []
                 for at, h in picker.of(data):
                     a, b = around(data, at, length, gram)
-                    found.append({"at": at, "gram": h, "around": xxhash.xxh3_128_digest(data[a:b], at - a)})
+                    part = xxhash.xxh3_64_intdigest(data[a:b], at - a) - (1 << 63)
+                    found.append({"at": at, "gram": h, "around": part, "first": a, "end": b})
                 out.append(found)
             yield pa.array(out, ANCHORS_TYPE)
 
@@ -216,31 +217,26 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     hold any repeated string of ``length`` bytes."""
     keyed = docs.select(row_key().alias("row"), text_bytes().alias("bytes"))
     found = saved(keyed.select("row", F.inline(anchors(F.col("bytes"), length, gram))), "anchors")
-    # Places with equal surroundings count once from here on.
-    kinds = saved(found.groupBy("around").agg(
-        F.count("*").alias("times"), F.min(F.struct("row", "at", "gram")).alias("one")), "surroundings")
-    copied = found.join(kinds.where("times > 1").select("around"), "around", "left_semi").select(
-        "row", "at", F.lit(True).alias("copied"))
-    grams = kinds.groupBy("one.gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    unlike = kinds.select("one.*").join(grams, "gram", "left_semi").select("row", "at", "gram")
-    places = copied.withColumn("gram", F.lit(None).cast("long")).unionByName(
-        unlike.withColumn("copied", F.lit(False)))
-    by_row = places.groupBy("row").agg(F.collect_list(F.struct("copied", "at", "gram")).alias("places"))
-    first = F.greatest(F.lit(0), F.col("at") - (length - gram))
-    end = F.least(F.length("bytes"), F.col("at") + length)
-    parts = saved(
-        by_row.join(keyed, "row").select("row", "bytes", F.inline("places"))
-        .select("row", "copied", "at", "gram", first.alias("first"), end.cast("long").alias("end"),
-                F.when(~F.col("copied"), F.substring("bytes", (first + 1).cast("int"), (end - first).cast("int")))
-                .alias("part")),
-        "places")
+    again = saved(found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"), "grams")
+    places = saved(found.join(again.where("n > 1").select("gram"), "gram"), "places")
+    # Places with equal surroundings are repeats of each other as a whole. From here
+    # on one of them stands for all.
+    kinds = saved(places.groupBy("gram", "around").agg(
+        F.count("*").alias("n"), F.min(F.struct("row", "at", "first", "end")).alias("one")), "surroundings")
+    copied = places.join(kinds.where("n > 1").select("gram", "around"), ["gram", "around"], "left_semi")
+    several = kinds.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    unlike = block_pairs(kinds.select("gram", "one.*").join(several, "gram", "left_semi"), "gram", BLOCK_ROWS)
+    by_row = saved(unlike.groupBy("row").agg(
+        F.collect_list(F.struct("gram", "block_a", "block_b", "at", "first", "end")).alias("places"),
+        F.count("*").alias("n")), "unlike-places")
     keys = ["gram", "block_a", "block_b"]
-    dealt = block_pairs(
-        parts.where("not copied").select("row", "at", "gram", (F.col("at") - F.col("first")).alias("offset"), "part"),
-        "gram", BLOCK_ROWS)
-    compared = dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
-        compare_places(length, gram), f"row {dealt.schema['row'].dataType.simpleString()}, first long, end long")
-    return merged(parts.where("copied").select("row", "first", "end").unionByName(compared))
+    size = (F.col("end") - F.col("first")).cast("int")
+    parts = keyed.join(by_row.where("n > 0"), "row").select("row", "bytes", F.inline("places")).select(
+        "row", *keys, "at", (F.col("at") - F.col("first")).alias("offset"),
+        F.substring("bytes", (F.col("first") + 1).cast("int"), size).alias("part"))
+    compared = parts.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
+        compare_places(length, gram), f"row {parts.schema['row'].dataType.simpleString()}, first long, end long")
+    return merged(copied.select("row", "first", "end").unionByName(compared))
 
 
 def without_ranges(text: Column, ranges: Column) -> Column:
@@ -256,6 +252,16 @@ def without_ranges(text: Column, ranges: Column) -> Column:
         s["kept"], F.substring(text, (s["at"] + 1).cast("int"), rest)))
 
 
+def cut_documents(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+    """The documents that hold repeats: row (see ``row_key``), removed_ranges and
+    kept_bytes. Equal documents give one row."""
+    filter_before_joins(docs.sparkSession)
+    ranges = saved(repeated_ranges(docs, length, gram).withColumn("n", F.size("ranges")), "ranges")
+    cut = docs.select(row_key().alias("row"), text_bytes().alias("bytes")).join(ranges.where("n > 0"), "row")
+    return cut.select("row", F.col("ranges").alias("removed_ranges"),
+                      without_ranges(F.col("bytes"), F.col("ranges")).alias("kept_bytes")).distinct()
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """Cut every repeated string of ``length`` or more bytes out of the documents.
 
@@ -266,19 +272,26 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     whole. Repeated rows remove each other. Own columns of these names are
     replaced.
     """
-    ranges = repeated_ranges(docs, length, gram).withColumnRenamed("ranges", "removed_ranges")
+    cut = cut_documents(docs, length, gram)
     none = F.array().cast("array<struct<first:bigint,end:bigint>>")
-    out = (
-        docs.drop("removed_ranges", "kept_bytes").withColumn("row", row_key()).join(ranges, "row", "left")
+    return (
+        docs.drop("removed_ranges", "kept_bytes").withColumn("row", row_key()).join(cut, "row", "left")
         .withColumn("removed_ranges", F.coalesce("removed_ranges", none))
+        .withColumn("kept_bytes", F.coalesce("kept_bytes", text_bytes())).drop("row")
     )
-    return out.withColumn("kept_bytes", without_ranges(text_bytes(), F.col("removed_ranges"))).drop("row")
 
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
-    """What stays of each document without repeated strings of 400 bytes."""
-    cut = remove_repeats(scan_table(spark, base, "documents").select("doc_id", "text"))
+    """What stays of each document without repeated strings of 400 bytes, as sizes
+    and a hash. Only documents with repeats move their text between machines."""
+    docs = scan_table(spark, base, "documents").select("doc_id", "text")
     removed = F.aggregate("removed_ranges", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["first"])
-    return cut.select(
-        "doc_id", F.length(text_bytes()).cast("long").alias("n_bytes"), removed.alias("n_removed"),
-        F.size("removed_ranges").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    cut = cut_documents(docs).select(
+        "row", removed.alias("n_removed"), F.size("removed_ranges").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    whole = docs.select("doc_id", row_key().alias("row"), F.length(text_bytes()).cast("long").alias("n_bytes"),
+                        F.sha2(text_bytes(), 256).alias("whole_sha256"))
+    zero = F.lit(0).cast("long")
+    return whole.join(cut, "row", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", zero).alias("n_removed"),
+        F.coalesce("n_spans", zero).alias("n_spans"), F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"))
