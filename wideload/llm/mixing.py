@@ -13,11 +13,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wideload.llm.common import saved
 from wideload.sources.tables import scan_table
 
 SEED = 20_240_601
 # Without stated weights, a source's share follows its size to this power.
 TEMPERED = 0.7
+# The rates go to all tasks while they hold at most so many numbers (8 MB).
+MAX_SENT_STEPS = 1_000_000
 
 
 def uniform(seed: int, *columns: Column | str) -> Column:
@@ -77,7 +80,10 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, seed: int =
     documents give no rows.
     """
     names = docs.columns
-    rates = repetition_rates(docs, weights).select(F.struct("source").alias("mix_source"), F.col("steps").alias("mix_steps"))
+    rates = saved(repetition_rates(docs, weights).select(
+        F.struct("source").alias("mix_source"), F.col("steps").alias("mix_steps")), "rates")
+    if (rates.agg(F.sum(F.size("mix_steps"))).first()[0] or 0) <= MAX_SENT_STEPS:
+        rates = F.broadcast(rates)
     drawn = uniform(seed, "doc_id", "text")
     copies = F.size(F.filter("mix_steps", lambda step: step < F.col("mix_draw")))
     counted = (
