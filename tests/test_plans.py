@@ -62,3 +62,14 @@ def test_last_position_moves_no_payload(spark, base):
     for m in re.finditer(r"Exchange hashpartitioning\(([^)]*)\)", p):
         assert "value" not in m.group(1)
     assert all("value#" not in line.split("output=")[-1] for line in p.splitlines() if "Aggregate" in line)
+
+
+def test_sessions_and_heavy_vehicles_read_the_feed_once(spark, data_root):
+    from wideload.plans import messages
+
+    base = os.path.join(data_root, "sf0.001")
+    for job in (messages.vehicle_diagnostic_sessions, messages.approx_heavy_vehicles):
+        df = job(spark, base)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert plan.count("FileScan") == 1, job.__name__

@@ -62,16 +62,24 @@ def test_stream_upsert_equals_batch_merge(spark, data_root):
     assert current is not None and messages is not None
 
 
-def test_bounded_dedup_with_generous_delay_equals_distinct_rows(spark, data_root):
-    from wideload.streaming.monitors import deduplicated, run_append
+def test_equal_offsets_of_different_partitions_all_pass(spark):
+    """Offsets repeat in every topic partition; only real copies are dropped."""
+    import datetime as dt
+
+    from wideload.sources.messages import MESSAGE_SCHEMA, file_message_stream
+    from wideload.streaming.monitors import deduplicated, hourly_reject_rates, run_append, run_complete
 
     configure(spark)
-    base = os.path.join(data_root, "odd")
-    stream = table_stream(spark, base, "report_messages")
-    root = scratch_path(spark, "bounded-dedup")
-    await_all(run_append(deduplicated(stream, "3650 days"), f"{root}/out", f"{root}/ck"))
-    got = spark.read.parquet(f"{root}/out").select("msg_seq", "msg_partition", "msg_ts", "msg_key", "value")
-    assert bag(got.collect()) == bag(spark.read.parquet(f"{base}/report_messages.parquet").distinct().collect())
+    root = scratch_path(spark, "offsets")
+    at = dt.datetime(2026, 3, 1, 10)
+    # Made-up messages.
+    rows = [(0, p, at, None, f"message {p}") for p in (0, 1, 2, 2)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{root}/in/a")
+    await_all(run_append(deduplicated(file_message_stream(spark, f"{root}/in/*")), f"{root}/out", f"{root}/ck"))
+    assert sorted(r.value for r in spark.read.parquet(f"{root}/out").collect()) == ["message 0", "message 1", "message 2"]
+    rates = hourly_reject_rates(file_message_stream(spark, f"{root}/in/*"))
+    await_all(run_complete(rates, f"{root}/rates", f"{root}/ck2"))
+    assert [r.messages for r in spark.read.parquet(f"{root}/rates").collect()] == [3]
 
 
 def test_stream_reads_a_table_stored_as_part_files(spark, data_root):

@@ -93,7 +93,7 @@ def test_parses_are_not_repeated_by_filters(spark):
     plan = classify(df).where(F.col("reason") == "accepted")._jdf.queryExecution().executedPlan().toString()
     # The two full parses run once per row; the text is read again only in
     # the guarded fallback for members that are not strings or integers.
-    assert plan.count("parseJson(") == 1 and plan.count("lengthOfJsonArray(") == 1
+    assert plan.count('concat({"k":') == 1 and plan.count("concat([") == 1
 
 
 # Made-up reportTime members and the kind each should get.
@@ -166,3 +166,23 @@ def test_key_mismatch_kind(spark, key, vin, kind):
 
     df = spark.createDataFrame([(key, vin)], "k string, v string")
     assert df.select(key_mismatch_kind(F.col("k"), F.col("v"))).first()[0] == kind
+
+
+def test_valid_reports_of_any_size_are_accepted(spark):
+    """Size, nesting and number length never make a report invalid."""
+    long_text = '{"vin":"V","id":"1","note":"' + "x" * 21_000_000 + '"}'
+    deep = '{"vin":"V","id":"2","a":' + "[" * 1100 + "]" * 1100 + "}"
+    number = '{"vin":"V","id":"3","n":' + "7" * 1100 + "}"
+    df = spark.createDataFrame(list(enumerate([long_text, deep, number])), "msg_seq bigint, value string")
+    assert [r.reason for r in classify(df).select("reason").collect()] == ["accepted"] * 3
+
+
+def test_patterns_do_not_pass_a_final_line_break(spark):
+    from pyspark.sql import functions as F
+
+    from wideload.functions.report import id_form, vin_kind
+
+    row = spark.range(1).select(
+        vin_kind(F.lit("LZZ1AAAA7K0000012\n")).alias("vin"),
+        id_form(F.parse_json(F.lit('"12\\n"')), F.lit("12\n")).alias("id")).first()
+    assert (row.vin, row.id) == ("other", "string")

@@ -1,17 +1,17 @@
 """Strict JSON (RFC 8259) checks and member extraction as Spark column expressions.
 
-Spark's parsers stop after the first complete value and ignore what follows,
-and ``from_json`` accepts single quotes and NaN. Two wrapped parses give the
-exact strict check instead:
+Spark's parsers stop after the first complete value and ignore what follows.
+Two wrapped parses give the exact strict check instead:
 
-* ``try_parse_json('{"k":' || text || '}')`` is strict about tokens but would
-  accept text that closes the wrapper early with ``}`` and trails garbage;
-* ``json_array_length('[' || text || ']') = 1`` rejects any unbalanced ``}``
-  and any empty or comma-separated text, but cannot close early with ``}``.
+* ``{"k":text}`` would accept text that closes the wrapper early with ``}`` and
+  trails garbage;
+* ``[text]``, which must have one element, rejects any unbalanced ``}`` and any
+  empty or comma-separated text, but would accept an early ``]``.
 
 Text passes both exactly when it is one strict JSON value (with optional
 surrounding white space). The first parse also yields a variant of the value,
-which later steps read without parsing again.
+which later steps read without parsing again. The parsers' limits on length and
+nesting are lifted: a valid report is valid at any size.
 """
 
 from __future__ import annotations
@@ -19,30 +19,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The member under which the wrapped parse stores the value.
-_WRAP_OPEN = '{"k":'
-_WRAP_CLOSE = "}"
-_WRAP_PATH = "$.k"
+STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": "2147483647",
+    "maxNestingDepth": "2147483647",
+    "maxNumLen": "2147483647",
+}
 
 
 def wrapped_variant(text: Column) -> Column:
-    """Variant of ``{"k": text}``; NULL when the wrapped text does not parse."""
-    return F.try_parse_json(F.concat(F.lit(_WRAP_OPEN), text, F.lit(_WRAP_CLOSE)))
-
-
-def unwrap(wrapped: Column) -> Column:
-    """The parsed value inside a :func:`wrapped_variant`."""
-    return F.variant_get(wrapped, _WRAP_PATH, "variant")
+    """The value in ``text`` as a variant; NULL when ``{"k":text}`` does not parse."""
+    return F.from_json(F.concat(F.lit('{"k":'), text, F.lit("}")), "k variant", STRICT)["k"]
 
 
 def array_wrapped_length(text: Column) -> Column:
     """Element count of ``[text]``; 1 for one JSON value, NULL when malformed."""
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-
-
-def is_strict_json(text: Column, wrapped: Column) -> Column:
-    """True exactly when ``text`` is one strict JSON value; never NULL."""
-    return F.coalesce(wrapped.isNotNull() & (array_wrapped_length(text) == F.lit(1)), F.lit(False))
+    return F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", STRICT))
 
 
 def variant_type(v: Column) -> Column:
@@ -71,8 +64,7 @@ def member_text_fields(text: Column, names: list[str]) -> Column:
     Strings are unescaped, integers keep their exact digits, other numbers
     become the shortest decimal of their double (``123.50`` gives ``123.5``),
     and objects, arrays and booleans become compact JSON in their original
-    member order. A repeated name keeps its last value. Use only on text that
-    passed :func:`is_strict_json`.
+    member order. A repeated name keeps its last value. Use only on valid JSON.
     """
     schema = ", ".join(f"`{n}` STRING" for n in names)
-    return F.from_json(text, schema)
+    return F.from_json(text, schema, STRICT)

@@ -17,9 +17,9 @@ ROW_TEXT_SEP = "    name:"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # A standard vehicle id: 17 characters from 0-9 and A-Z without I, O and Q.
-VIN_PATTERN = "^[0-9A-HJ-NPR-Z]{17}$"
+VIN_PATTERN = r"^[0-9A-HJ-NPR-Z]{17}\z"
 # Local wall-clock report time, at UTC+8.
-REPORT_TIME_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+REPORT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 REPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 REPORT_TIME_OFFSET_SECONDS = 8 * 3600
 
@@ -82,9 +82,9 @@ def id_form(id_member: Column, id_text: Column) -> Column:
     t = variant_type(id_member)
     is_num = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
     return (
-        F.when((t == "STRING") & id_text.rlike("^[0-9]+$"), F.lit("digits"))
+        F.when((t == "STRING") & id_text.rlike(r"^[0-9]+\z"), F.lit("digits"))
         .when(t == "STRING", F.lit("string"))
-        .when(is_num & id_text.rlike("^-?[0-9]+$"), F.lit("integer"))
+        .when(is_num & id_text.rlike(r"^-?[0-9]+\z"), F.lit("integer"))
         .when(is_num, F.lit("decimal"))
         .otherwise(F.lit("other"))
     )

@@ -27,7 +27,8 @@ def sessionize(
 
     Rows repeating an event (same key and seq) count once: copies sit next
     to each other in the window order and are dropped there, without a
-    separate deduplication shuffle. Returns ``key, session_start,
+    separate deduplication shuffle. Rows without a key or an item are left out.
+    Returns ``key, session_start,
     session_end, messages, reports`` where reports counts distinct ``item``
     values.
     """
@@ -36,7 +37,7 @@ def sessionize(
     rows = df.select(
         F.col(key).alias("k"), F.col(ts).alias("ts"), F.col(seq).alias("seq"), F.col(item).alias("item"),
         micros.alias("us"), F.floor(micros / F.lit(bucket_seconds * 1_000_000)).alias("bucket"),
-    )
+    ).where(F.col("k").isNotNull())
     in_bucket = Window.partitionBy("k", "bucket").orderBy("us", "seq")
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev = F.lag("us").over(in_bucket)
@@ -47,6 +48,8 @@ def sessionize(
         .withColumn("lstart", F.max(F.when(F.col("_new") == 1, F.col("ts"))).over(running))
         .withColumn("_prev_seq", F.lag("seq").over(in_bucket))
         .where(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq")))
+        # Both uses below then need the same columns, and Spark computes this once.
+        .where(F.col("item").isNotNull())
     )
 
     # Only the first and last session of a bucket can continue across its edges.

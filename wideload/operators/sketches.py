@@ -4,48 +4,20 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _misra_gries(key: str, capacity: int):
-    """Per-partition frequent-items summary (Misra-Gries) over Arrow batches.
-
-    Holds at most ``capacity`` counters plus one batch's distinct keys. Each
-    reduction subtracts the (capacity+1)-th largest counter from all counters,
-    so a key's count is under-estimated by at most n / (capacity + 1) for a
-    partition of n rows, and never over-estimated.
-    """
-
-    def run(batches):
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            vc = batch[key].value_counts()
-            counts = counts.add(vc, fill_value=0).astype("int64")
-            if len(counts) > capacity:
-                threshold = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts[counts > threshold] - threshold
-        yield pd.DataFrame({key: counts.index.astype(object), "count": counts.to_numpy(dtype="int64")})
-
-    return run
-
-
 def heavy_hitters(df: DataFrame, key: str, report_share: float, error_share: float) -> DataFrame:
     """Keys holding more than ``report_share`` of the rows, with estimated counts.
 
-    Every partition builds a Misra-Gries summary of about ``1/error_share``
-    counters; summaries are summed per key in one small shuffle. Each estimate
-    lies in ``[true - error_share * N, true]`` for N input rows, and a key is
-    reported when its estimate exceeds ``report_share * N``. So every key with
-    more than ``(report_share + error_share) * N`` rows is reported, and none
-    with ``report_share * N`` rows or fewer. Memory per task is bounded by the
-    counter count, whatever the number of distinct keys.
+    One pass keeps a frequent-items sketch per task and merges the sketches. Its
+    counters are many enough that an estimate is off by less than ``error_share`` of
+    all rows. Memory does not depend on the number of distinct keys.
     """
-    capacity = max(1, math.ceil(1.0 / error_share) - 1)
-    summaries = df.select(F.col(key).cast("string").alias(key)).where(F.col(key).isNotNull()).mapInPandas(
-        _misra_gries(key, capacity), f"{key} string, count long"
-    )
-    total = df.select(F.count(F.lit(1))).scalar()
-    estimates = summaries.groupBy(key).agg(F.sum("count").cast("double").alias("estimate"))
-    return estimates.where(F.col("estimate") > F.lit(report_share) * total)
+    reported = math.ceil(1 / report_share)
+    counters = max(10_000, reported, math.ceil(4 / error_share))
+    rows = df.where(F.col(key).isNotNull())
+    found = rows.agg(F.count("*").alias("total"), F.expr(f"approx_top_k({key}, {reported}, {counters})").alias("top"))
+    return found.select("total", F.inline("top")).where(F.col("count") > report_share * F.col("total")).select(
+        F.col("item").alias(key), F.col("count").cast("double").alias("estimate"))

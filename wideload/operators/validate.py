@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wideload.functions.json import array_wrapped_length, member_text_fields, unwrap, variant_type, wrapped_variant
+from wideload.functions.json import array_wrapped_length, member_text_fields, variant_type, wrapped_variant
 
 ACCEPTED = "accepted"
 NOT_JSON = "not_json"
@@ -44,10 +44,10 @@ def classify(messages: DataFrame, value: str = "value", keep_report: bool = Fals
         F.inline(F.array(F.struct(wrapped.alias("_w"), array_wrapped_length(text).alias("_n")))),
     )
     valid = F.coalesce(F.col("_w").isNotNull() & (F.col("_n") == 1), F.lit(False))
-    body = unwrap(F.col("_w"))
+    body = F.col("_w")
     is_null = valid & F.coalesce(F.is_variant_null(body), F.lit(False))
-    vin_v = F.variant_get(F.col("_w"), "$.k.vin", "variant")
-    id_v = F.variant_get(F.col("_w"), "$.k.id", "variant")
+    vin_v = F.variant_get(F.col("_w"), "$.vin", "variant")
+    id_v = F.variant_get(F.col("_w"), "$.id", "variant")
     # Strings and integers are read from the variant; any other JSON type
     # (decimals, booleans, objects, arrays) needs its original spelling, which
     # the variant does not keep, so those rare rows parse the text once more.

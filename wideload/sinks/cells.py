@@ -4,8 +4,11 @@ Each delivered batch of cell writes lands in its own folder, named by the
 writer and the batch id, and is overwritten if the batch is delivered again,
 so replays change nothing. Readers resolve the latest version per cell key
 (greatest seq, then greatest value), which is what a wide-column store shows
-when later writes hide earlier ones. :meth:`CellTable.compact` rewrites the
-history into one resolved snapshot so reads stop growing with history.
+when later writes hide earlier ones.
+
+:meth:`CellTable.compact` starts a new generation of the table with one version per
+cell. Reads and later batches use the latest generation only, so reads stop growing
+with history. Earlier generations stay in place for readers that still use them.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wideload.operators.cells import CELL_KEY, latest_cells
 
@@ -42,7 +46,15 @@ class CellTable:
         self.writer = writer
 
     def _batch_path(self, batch_id: int | str) -> str:
-        return f"{self.root}/cells/writer={self.writer}/batch={batch_id}"
+        return f"{self._cells_path(self._generation())}/writer={self.writer}/batch={batch_id}"
+
+    def _cells_path(self, generation: int) -> str:
+        return f"{self.root}/cells/generation={generation}"
+
+    def _generation(self) -> int:
+        """The latest complete generation; one small row is kept per compaction."""
+        done = read_or_empty(self.spark, f"{self.root}/generations", "generation int")
+        return done.agg(F.max("generation")).first()[0] or 0
 
     def write_batch(self, cells: DataFrame, batch_id: int | str) -> None:
         """Store one batch of cell writes; a repeated batch id replaces itself."""
@@ -57,7 +69,7 @@ class CellTable:
     def versions(self) -> DataFrame:
         """Every stored cell version (none before the first batch)."""
         return read_or_empty(
-            self.spark, f"{self.root}/cells", CELL_SCHEMA + ", writer string, batch string"
+            self.spark, self._cells_path(self._generation()), CELL_SCHEMA + ", writer string, batch string"
         ).select("row_key", "family", "qualifier", "value", "seq")
 
     def current(self) -> DataFrame:
@@ -65,7 +77,14 @@ class CellTable:
         return latest_cells(self.versions()).select(*CELL_KEY, "value", "seq")
 
     def compact(self) -> None:
-        """Rewrite the history as one resolved snapshot batch."""
-        snapshot = self.current()
-        tag = f"snapshot-{uuid.uuid4().hex}"
-        snapshot.write.mode("errorifexists").parquet(self._batch_path(tag))
+        """Replace the history by one version per cell key.
+
+        Run it between batches. The new generation counts once its snapshot is
+        complete, so a failure leaves the table as it was. A batch that is delivered
+        again afterwards changes no cell, because the greatest seq still wins.
+        """
+        generation = self._generation() + 1
+        snapshot = f"{self._cells_path(generation)}/writer={self.writer}/batch=snapshot-{uuid.uuid4().hex}"
+        self.current().select("row_key", "family", "qualifier", "value", "seq").write.parquet(snapshot)
+        self.spark.range(1).select(F.lit(generation).alias("generation")).write.mode("append").parquet(
+            f"{self.root}/generations")

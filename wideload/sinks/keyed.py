@@ -3,10 +3,10 @@
 The table is a catalog table (Parquet) hash-partitioned on its key into a
 fixed number of buckets. A batch is first written to a staging folder (the
 staging table). The merge then reads only the buckets the batch touches,
-resolves each key to the greatest order tuple, writes the merged rows to a
-second staging folder and overwrites exactly those buckets. Replaying a batch
-changes nothing, because the merge keeps the greater row, and a failure
-before the overwrite leaves the table as it was.
+resolves each key to the greatest order tuple, writes the merged buckets once to
+a new folder and points exactly those partitions at it. Replaying a batch changes
+nothing, because the merge keeps the greater row, and a failure before the switch
+leaves the table as it was. Earlier folders stay for readers that still use them.
 
 For an external database the same behaviour comes from :class:`JdbcKeyedTable`,
 which stages with ``write.jdbc`` and runs the database's MERGE.
@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wideload.operators.cells import latest_cells
-from wideload.sinks.partitions import overwrite_mode
 
 
 class KeyedTable:
@@ -73,12 +72,19 @@ class KeyedTable:
         merged = latest_cells(
             current.unionByName(staged), keys=(*self.key, "bucket"), order=self.order, carry=carry
         ).select(*self.columns, "bucket")
-        merged_path = f"{self.root}/merged/{run}"
-        merged.write.mode("overwrite").parquet(merged_path)
-        with overwrite_mode(self.spark, "dynamic"):
-            self.spark.read.parquet(merged_path).select(*self.columns, "bucket").write.mode("overwrite").insertInto(
-                self.name
-            )
+        location = f"{self.root}/merged/{run}"
+        merged.write.partitionBy("bucket").parquet(location)
+        self._point_at(location, touched)
+
+    def _point_at(self, location: str, buckets: list[int]) -> None:
+        """Switch the catalog's partitions for ``buckets`` to their folders under
+        ``location``. Readers see a bucket's old rows or its new ones."""
+        known = {int(r[0].split("=")[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        added = [f"PARTITION (bucket={b}) LOCATION '{location}/bucket={b}'" for b in buckets if b not in known]
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD " + " ".join(added))
+        for b in known.intersection(buckets):
+            self.spark.sql(f"ALTER TABLE {self.name} PARTITION (bucket={b}) SET LOCATION '{location}/bucket={b}'")
         self.spark.catalog.refreshTable(self.name)
 
 
