@@ -250,6 +250,33 @@ class Feed:
                     out.append((vin, rid, i, j, sys_, g("code"), g("status"), g("desc")))
         return out
 
+    def fault_episodes(self):
+        first = {}
+        for r in self.accepted():
+            k = (r["vin"], r["id"])
+            first[k] = min(first.get(k, r["msg_seq"]), r["msg_seq"])
+        scans = defaultdict(lambda: defaultdict(set))
+        for k, r in self.current().items():
+            sl = r["obj"].get("sysList")
+            for el in sl if isinstance(sl, list) else []:
+                if isinstance(el, dict) and isinstance(el.get("sys"), str):
+                    codes = scans[(k[0], el["sys"])][(first[k], k[1])]
+                    ds = el.get("dtcs")
+                    codes |= {d["code"] for d in (ds if isinstance(ds, list) else [])
+                              if isinstance(d, dict) and isinstance(d.get("code"), str)}
+        out = Counter()
+        for (vin, sys_), by_scan in scans.items():
+            order = sorted(by_scan)
+            for code in set().union(*by_scan.values()):
+                run = []
+                for at in [*order, None]:
+                    if at is not None and code in by_scan[at]:
+                        run.append(at)
+                    elif run:
+                        out[(vin, sys_, code, run[0][1], run[-1][1], len(run), at is not None)] += 1
+                        run = []
+        return out
+
     def dtc_code_frequency(self):
         by_code = defaultdict(list)
         for e in self.dtc_entries():

@@ -57,8 +57,11 @@ def test_orphan_join_skips_null_report_ids(spark, base):
     assert "isnotnull(report_id" in p
 
 
-def test_last_position_moves_no_payload(spark, base):
-    p = plan(current.vehicle_last_position(spark, base))
+@pytest.mark.parametrize("job", [
+    current.vehicle_last_position, current.report_dtc_flatten, current.dtc_code_frequency, current.top_fault_codes,
+    current.dtc_cooccurrence, current.vehicle_fault_episodes])
+def test_narrow_jobs_move_no_payload(spark, base, job):
+    p = plan(job(spark, base))
     for m in re.finditer(r"Exchange hashpartitioning\(([^)]*)\)", p):
         assert "value" not in m.group(1)
     assert all("value#" not in line.split("output=")[-1] for line in p.splitlines() if "Aggregate" in line)

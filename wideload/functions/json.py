@@ -38,6 +38,11 @@ def array_wrapped_length(text: Column) -> Column:
     return F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", STRICT))
 
 
+def strict_variant(text: Column) -> Column:
+    """The value in ``text`` as a variant; NULL unless it is one strict JSON value."""
+    return F.when(array_wrapped_length(text) == 1, wrapped_variant(text))
+
+
 def variant_type(v: Column) -> Column:
     """Spark type name of a variant value: 'STRING', 'BIGINT', 'OBJECT<...>', ...
 

@@ -116,11 +116,21 @@ def report_lag_seconds(msg_ts: Column, report_time_text: Column) -> Column:
     both sides are plain epoch arithmetic, so the session time zone does not
     matter.
     """
-    local = F.when(
+    return (F.unix_micros(msg_ts) - F.unix_micros(report_instant(report_time_text))) / F.lit(1_000_000.0)
+
+
+def report_instant(report_time_text: Column) -> Column:
+    """The instant that a report time names (wall clock at UTC+8); NULL unless valid."""
+    return F.when(
         report_time_text.rlike(REPORT_TIME_PATTERN),
         F.try_to_timestamp(F.concat(report_time_text, F.lit(" +08:00")), F.lit(REPORT_TIME_FORMAT + " XXX")),
     )
-    return (F.unix_micros(msg_ts) - F.unix_micros(local)) / F.lit(1_000_000.0)
+
+
+def local_day(ts: Column) -> Column:
+    """The calendar date at UTC+8 of an instant, as yyyyMMdd text."""
+    shifted = F.timestamp_micros(F.unix_micros(ts) + F.lit(REPORT_TIME_OFFSET_SECONDS * 1_000_000))
+    return F.date_format(utc_day(shifted), "yyyyMMdd")
 
 
 def cell_message(row_key: Column, family: Column, qualifier: Column, value: Column) -> Column:

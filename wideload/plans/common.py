@@ -40,6 +40,17 @@ def current_cells(spark: SparkSession, base: str) -> DataFrame:
     return cur.select("row_key", "family", "qualifier", "value", "seq")
 
 
+def with_text(spark: SparkSession, base: str, chosen: DataFrame) -> DataFrame:
+    """Add ``value``, the text of the message at each row's (msg_partition, msg_seq).
+
+    For jobs that need few of the texts: they choose messages on narrow columns
+    first. Rows must name different messages. Redelivered copies count once.
+    """
+    position = ["msg_partition", "msg_seq"]
+    texts = messages(spark, base).select(*position, "value")
+    return chosen.join(texts, position).dropDuplicates(position)
+
+
 def outcome_frame(spark: SparkSession, name: str, values: tuple[str, ...]) -> DataFrame:
     """A fixed list of labels, so reports show labels that have no rows."""
     return spark.createDataFrame([(v,) for v in values], f"{name} string")

@@ -23,7 +23,7 @@ from wideload.functions.report import (
     vin_kind,
 )
 from wideload.operators.validate import ACCEPTED, OUTCOMES, rejected
-from wideload.plans.common import accepted_messages, cell_writes, classified, messages, with_zero_rows
+from wideload.plans.common import accepted_messages, cell_writes, classified, messages, with_text, with_zero_rows
 from wideload.operators.sketches import heavy_hitters
 from wideload.operators.sessions import sessionize
 
@@ -218,34 +218,30 @@ def correction_history(spark: SparkSession, base: str) -> DataFrame:
     """Cells written with two or more distinct values, with send counts, log
     range and current value.
 
-    One shuffle on (row_key, qualifier); both aggregation steps then run in
-    place.
+    Values are compared by hash within a cell; only the current text of a
+    corrected cell is fetched.
     """
-    cells = cell_writes(spark, base).select("row_key", "qualifier", "seq", "value").repartition("row_key", "qualifier")
-    sends = cells.groupBy("row_key", "qualifier", "seq").agg(F.max("value").alias("value"))
-    hist = sends.groupBy("row_key", "qualifier").agg(
-        F.count_distinct("value").alias("versions"),
-        F.count(F.lit(1)).alias("sends"),
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
-        F.max(F.struct("seq", "value")).alias("_cur"),
-    )
-    return hist.where(F.col("versions") >= 2).select(
-        "row_key", "qualifier", "versions", "sends", "first_seq", "last_seq", F.col("_cur.value").alias("current_value")
-    )
+    sends = accepted_messages(spark, base).select(
+        F.col("vin").alias("row_key"), F.col("id").alias("qualifier"), "msg_seq", "msg_partition",
+        F.xxhash64("value").alias("text_hash")).distinct()
+    cells = sends.groupBy("row_key", "qualifier", "text_hash").agg(
+        F.count(F.lit(1)).alias("sends"), F.min("msg_seq").alias("first_seq"),
+        F.max(F.struct("msg_seq", "msg_partition")).alias("last"))
+    corrected = cells.groupBy("row_key", "qualifier").agg(
+        F.count(F.lit(1)).alias("versions"), F.sum("sends").alias("sends"), F.min("first_seq").alias("first_seq"),
+        F.max("last").alias("last")).where("versions >= 2")
+    return with_text(spark, base, corrected.select("*", "last.*")).select(
+        "row_key", "qualifier", "versions", "sends", "first_seq", F.col("msg_seq").alias("last_seq"),
+        F.col("value").alias("current_value"))
 
 
 def vehicle_last_report(spark: SparkSession, base: str) -> DataFrame:
     """Per vin, its most recent accepted message and its count of distinct ids."""
-    acc = accepted_messages(spark, base).select("vin", "id", "msg_seq", "msg_ts", "value")
-    per_id = acc.groupBy("vin", "id").agg(F.max(F.struct("msg_seq", "msg_ts", "value")).alias("best"))
-    per_vin = per_id.groupBy("vin").agg(
-        F.count(F.lit(1)).alias("reports"), F.max(F.struct(F.col("best.msg_seq"), F.col("id"), F.col("best"))).alias("top")
-    )
-    return per_vin.select(
-        "vin", F.col("top.id").alias("id"), F.col("top.best.msg_ts").alias("msg_ts"),
-        F.col("top.best.value").alias("value"), "reports",
-    )
+    latest = F.max(F.struct("msg_seq", "msg_partition", "msg_ts", "id"))
+    per_id = accepted_messages(spark, base).groupBy("vin", "id").agg(latest.alias("last"))
+    per_vin = per_id.groupBy("vin").agg(F.count(F.lit(1)).alias("reports"), F.max("last").alias("last"))
+    return with_text(spark, base, per_vin.select("vin", "reports", "last.*")).select(
+        "vin", "id", "msg_ts", "value", "reports")
 
 
 def vehicle_diagnostic_sessions(spark: SparkSession, base: str) -> DataFrame:

@@ -79,6 +79,9 @@ def overwrite_static_partition(spark: SparkSession, df: DataFrame, name: str,
     spark.catalog.refreshTable(name)
 
 
-def with_partition_values(df: DataFrame, spec: Mapping[str, str]) -> DataFrame:
-    """Rows with their partition columns set from a spec."""
-    return df.select(*[F.lit(spec[c]).alias(c) if c in spec else F.col(c) for c in df.columns])
+def overwrite_all_partitions(spark: SparkSession, df: DataFrame, name: str) -> None:
+    """Replace the whole content of a partitioned table. Writing the same rows
+    again gives the same content."""
+    with overwrite_mode(spark, "static"):
+        _clustered(spark, df, name).write.mode("overwrite").insertInto(name)
+    spark.catalog.refreshTable(name)
