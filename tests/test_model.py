@@ -115,8 +115,6 @@ def test_vehicle_diagnostic_sessions(spark, case):
 
 def test_sessions_with_small_buckets_agree(spark, case):
     """Sessions stitched across many small buckets equal the whole-key answer."""
-    from pyspark.sql import functions as F
-
     from wideload.operators.sessions import sessionize
     from wideload.plans.common import accepted_messages
 
@@ -124,7 +122,6 @@ def test_sessions_with_small_buckets_agree(spark, case):
     acc = accepted_messages(spark, base).select("vin", "msg_ts", "msg_seq", "id")
     out = sessionize(acc, key="vin", ts="msg_ts", seq="msg_seq", item="id", gap_seconds=1800, bucket_seconds=600)
     assert_same(out.collect(), feed.sessions())
-    assert F is not None
 
 
 def test_correction_history(spark, case):

@@ -4,7 +4,6 @@ row."""
 
 import uuid
 
-from pyspark.sql import functions as F
 
 from wideload.operators.cells import latest_cells
 from wideload.session import configure, scratch_path
@@ -154,7 +153,17 @@ def test_bulk_files_pair_action_and_document(spark):
     write_bulk_files(docs.repartition(2), path)
     back = {r.doc_id: r.document for r in read_bulk_files(spark, path).collect()}
     assert back == {"d1": '{"a":1}', "d2": '{\n "b": "x"\n}'}
-    assert F is not None
+    lines = [r.value for r in spark.read.text(path).collect()]
+    assert len(lines) == 4 and sum(line.startswith('{"index":{"_id":') for line in lines) == 2
+
+
+def test_bulk_files_hold_fields_and_many_documents_each(spark):
+    path = scratch_path(spark, "bulk-fields")
+    # Made-up documents; one text looks like an action line, one field is missing.
+    rows = [(str(i), "v" if i % 3 else None, f'\n{{"index":{{"_id":"{i}"}}}}') for i in range(50)]
+    write_bulk_files(spark.createDataFrame(rows, "doc_id string, vin string, document string").coalesce(2), path, "reports")
+    back = read_bulk_files(spark, path, "vin string, document string")
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
 
 
 def test_merge_statement_keeps_the_greater_version():

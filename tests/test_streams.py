@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.conftest import read_rows
 from tests.model import Feed
 from tests.util import assert_same, bag
-from wideload.plans import current, messages, streams
+from wideload.plans import streams
 from wideload.session import configure, scratch_path
 from wideload.sources.messages import file_message_stream, table_stream
 from wideload.streaming.ingest import ReportIngest
@@ -59,7 +59,6 @@ def test_stream_upsert_equals_batch_merge(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     batch = merged_serving_cells(spark, base).drop("source")
     assert bag(streams.stream_upsert_serving(spark, base).collect()) == bag(batch.collect())
-    assert current is not None and messages is not None
 
 
 def test_equal_offsets_of_different_partitions_all_pass(spark):
@@ -78,8 +77,8 @@ def test_equal_offsets_of_different_partitions_all_pass(spark):
     await_all(run_append(deduplicated(file_message_stream(spark, f"{root}/in/*")), f"{root}/out", f"{root}/ck"))
     assert sorted(r.value for r in spark.read.parquet(f"{root}/out").collect()) == ["message 0", "message 1", "message 2"]
     rates = hourly_reject_rates(file_message_stream(spark, f"{root}/in/*"))
-    await_all(run_complete(rates, f"{root}/rates", f"{root}/ck2"))
-    assert [r.messages for r in spark.read.parquet(f"{root}/rates").collect()] == [3]
+    await_all(run_complete(rates, "rates_test", f"{root}/rates", f"{root}/ck2"))
+    assert [r.messages for r in spark.table("rates_test").collect()] == [3]
 
 
 def test_stream_reads_a_table_stored_as_part_files(spark, data_root):
@@ -98,3 +97,39 @@ def test_cell_table_reads_empty_before_first_batch(spark):
 
     t = CellTable(spark, scratch_path(spark, "empty-cells"))
     assert t.current().count() == 0
+
+
+def test_a_new_checkpoint_replaces_results_of_the_old(spark):
+    import datetime as dt
+
+    from wideload.sinks.keyed import KeyedTable
+    from wideload.sources.messages import MESSAGE_SCHEMA
+    from wideload.streaming.monitors import run_update_keyed, vehicle_activity_windows
+
+    configure(spark)
+    root = scratch_path(spark, "new-checkpoint")
+    table = KeyedTable(
+        spark, "activity_test", f"{root}/table", "vin string, window_start timestamp, reports bigint, "
+        "distinct_ids bigint, last_seq bigint, _run bigint, _batch bigint",
+        key=("vin", "window_start"), order=("_run", "_batch"), buckets=2)
+
+    def deliver(checkpoint: str, seq: int) -> list[int]:
+        # Made-up messages.
+        rows = [(seq, 0, dt.datetime(2026, 3, 1, 10), None, f'{{"vin": "V", "id": "{seq}"}}')]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{root}/in/{seq}")
+        stream = vehicle_activity_windows(file_message_stream(spark, f"{root}/in/*", max_files_per_trigger=1))
+        await_all(run_update_keyed(stream, table, f"{root}/{checkpoint}"))
+        return [r.reports for r in table.read().collect()]
+
+    assert [deliver("a", 1), deliver("a", 2), deliver("a", 3), deliver("b", 4)] == [[1], [2], [3], [4]]
+    # The new checkpoint goes on from its own results.
+    assert deliver("b", 5) == [5]
+
+
+def test_user_function_sees_each_accepted_report_once(spark, data_root):
+    base = os.path.join(data_root, "odd")
+    feed = Feed(read_rows(f"{base}/report_messages.parquet"))
+    number = lambda v: float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+    expected = bag((r["msg_seq"], r["vin"], r["id"], number(r["obj"].get("lat")), number(r["obj"].get("lng")))
+                   for r in feed.accepted())
+    assert_same(streams.user_function_report_stream(spark, base).collect(), expected)

@@ -96,12 +96,6 @@ def random_row_keys(df: DataFrame, name: str = "row_key") -> DataFrame:
     return df.select(F.expr("uuid()").alias(name), "*")
 
 
-def repeatable_row_keys(df: DataFrame, unique_cols: Sequence[str], name: str = "row_key") -> DataFrame:
-    """Keys derived from columns the caller names as unique, for sinks that
-    replay writes: the same row always gets the same key."""
-    return df.select(cell_key_hash(unique_cols).alias(name), "*")
-
-
 def encode_cells(cells: DataFrame) -> DataFrame:
     """The UTF-8 bytes a wide-column store receives, as upper-case hex text."""
     def hx(c: str) -> Column:

@@ -108,3 +108,15 @@ def accepted(classified: DataFrame) -> DataFrame:
 def rejected(classified: DataFrame) -> DataFrame:
     """Only the rejected messages of a :func:`classify` result."""
     return classified.where(F.col("reason") != ACCEPTED)
+
+
+BYTE_ORDER_MARK = "\ufeff"
+
+
+def recoverable(rejects: DataFrame) -> DataFrame:
+    """Rejected messages that are usable without their leading byte-order mark.
+
+    They come back classified, with the shortened text as ``value``.
+    """
+    marked = rejects.where(F.col("value").startswith(BYTE_ORDER_MARK)).drop("reason")
+    return accepted(classify(marked.withColumn("value", F.expr("substring(value, 2)"))))
