@@ -21,7 +21,8 @@ from wideload.sources.tables import scan_table
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short, repetitive or noise."""
-    return quality.judge(docs).where("quality.kept").select(*docs.columns)
+    floor = quality.floor_from_labels(spark, docs, sf_dir)
+    return quality.judge(docs, floor=floor).where("quality.kept").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
