@@ -150,6 +150,20 @@ def test_boosted_trees_learn_the_form_of_personal_data(documents):
     assert pii.fit(documents([])) is None
 
 
+def test_numbers_without_country_code_are_found_where_they_are_common(documents):
+    rng = random.Random(8)
+    rows = []
+    for i in range(600):
+        number = f"({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
+        day = f"2024-{rng.randint(10, 12)}-{rng.randint(10, 28)}"
+        rows.append((i, f"call {'+1 ' if i % 3 == 0 else ''}{number} on {day} about order no. {rng.randint(10**5, 10**6)}"))
+    docs = documents(rows)
+    found = {r.doc_id: r.pii for r in pii.find_personal_data(docs, pii.fit(docs)).collect()}
+    for i, text in rows:
+        spans = found[i].phone + found[i].candidate
+        assert [s.found for s in spans] == [re.search(r"(\+1 )?\(.*?-[0-9]{4}", text)[0]]
+
+
 def test_matches_in_texts_with_very_many(documents):
     docs = with_matches(documents([(1, "ab1 " * 3000)]), "text", {"m": ("[0-9]", F.lit(True))})
     places = [s.start for s in docs.first().m]
