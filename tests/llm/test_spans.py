@@ -106,6 +106,24 @@ def test_entropy_finds_random_strings_only(documents):
     assert {r.doc_id: [s.found for s in r.secrets.entropy] for r in found if r.secrets.entropy} == {1: [random_key]}
 
 
+@pytest.mark.parametrize("alphabet", ["abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"])
+def test_random_keys_of_one_case(spark, alphabet):
+    rng = random.Random(9)
+    keys = [("".join(rng.choices(alphabet, k=n)), n) for n in (16, 24, 32, 40) for _ in range(300)]
+    found = spark.createDataFrame(keys, "key string, n int").groupBy("n").agg(
+        F.avg(secrets.looks_random(F.col("key")).cast("int"))).collect()
+    shares = dict(map(tuple, found))
+    assert shares[16] > 0.8 and min(shares[n] for n in (24, 32, 40)) > 0.93, shares
+
+
+def test_words_with_numbers_are_no_keys(spark):
+    texts = ["covid19vaccination", "word2vecembeddingsforeveryone", "top-10-things-to-do-in-2024-in-berlin", "1234567890123456",
+             "release_2024_05_notes_v2", "20240512T123045Z", "1HGCM82633A004352", "DE89370400440532013000",
+             "internationalization18n", "Bundesliga2024Ergebnisse"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r.t for r in df.where(secrets.looks_random(F.col("t"))).collect()] == []
+
+
 def test_entropy_of_sliding_windows(spark):
     import math
     from collections import Counter

@@ -25,20 +25,31 @@ ASSIGNMENT_HEAD = r"""^(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}+"
 HEX_NUMBER = r"[0-9a-f]{32,}+"
 WINDOW = 24
-CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}+"
-# Least entropy, in bits per character, of a window of 24 random characters.
-# Random windows reach about 3.3 for hexadecimal digits and 4.2 for letters and
-# digits; words run together stay below 4.
-HEX_LIMIT = 3.0
-MIXED_LIMIT = 4.0
+SHORT_WINDOW = 16
+CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{SHORT_WINDOW},}}+"
+# Least entropy, in bits per character, of a window of random characters. Of 24
+# random characters, 99% reach 3.0 for hexadecimal digits and 3.5 for digits with
+# letters of one case (also base32); most reach 4.0 for both cases, below which
+# words run together stay. Of 16, 99% reach 2.6, 3.0 and 3.3.
+HEX_LIMIT, SHORT_HEX_LIMIT = 3.0, 2.6
+ONE_CASE_LIMIT, SHORT_ONE_CASE_LIMIT = 3.5, 3.0
+MIXED_LIMIT, SHORT_MIXED_LIMIT = 4.0, 3.3
+HEX = r"^(?:[0-9a-f]+|[0-9A-F]+)$"
+ONE_CASE = r"^(?:[a-z0-9]+|[A-Z0-9]+=*)$"
+# Words with numbers reach the lower limits too. Random strings differ from them by
+# letters between digits, or by many consonants in a row.
+UNLIKE_WORDS = r"[0-9][A-Za-z]+[0-9]|(?i:[bcdfghjklmnpqrstvwxz]{5})"
 # Strings that look random but are no secrets: words run together (no digit, or a
-# single number at the end), unique ids, paths, checksums of packages, and
-# placeholders.
+# single number at the end), unique ids, paths, checksums of packages, times,
+# vehicle ids, bank accounts, and placeholders.
 ALLOWED = (
     r"^[A-Za-z_/=+-]*[0-9]{0,4}$",
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
     r"^/?(?:[a-z0-9_-]{1,16}/){2,}[a-z0-9_-]*$",
     r"^sha(?:256|384|512)-",
+    r"^[0-9]{8}T[0-9]{6,9}Z?$",
+    r"^[A-HJ-NPR-Z0-9]{13}[0-9]{4}$",
+    r"^[A-Z]{2}[0-9]{2}[A-Z]{0,4}[0-9]{10,}$",
     r"(?i)example|placeholder|dummy|x{6}",
 )
 
@@ -73,12 +84,25 @@ def highest_entropy(candidate: Column, window: int = WINDOW) -> Column:
 
 
 def looks_random(candidate: Column, allowed: Sequence[str] = ALLOWED) -> Column:
-    """Whether a candidate's entropy reaches the limit of its character class."""
+    """Whether a candidate's entropy reaches the limit of its character class.
+
+    Candidates shorter than the window are judged by a shorter one, if they are
+    letters and digits only.
+    """
     known = F.lit(False)
     for pattern in allowed:
         known = known | candidate.rlike(pattern)
-    limit = F.when(candidate.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), HEX_LIMIT).otherwise(MIXED_LIMIT)
-    return F.when(known, F.lit(False)).otherwise(highest_entropy(candidate) >= limit)
+    is_hex, one_case, unlike_words = (candidate.rlike(p) for p in (HEX, ONE_CASE, UNLIKE_WORDS))
+
+    def reaches(window: int, hexadecimal: float, single: float, mixed: float) -> Column:
+        limit = F.when(is_hex, hexadecimal).when(one_case & unlike_words, single).otherwise(mixed)
+        return highest_entropy(candidate, window) >= limit
+
+    long = reaches(WINDOW, HEX_LIMIT, ONE_CASE_LIMIT, MIXED_LIMIT)
+    short = reaches(SHORT_WINDOW, SHORT_HEX_LIMIT, SHORT_ONE_CASE_LIMIT, SHORT_MIXED_LIMIT)
+    readable = ~candidate.rlike("^[A-Za-z0-9]+=*$") | ~candidate.rlike("[A-Za-z]") | ~unlike_words
+    return (F.when(known, F.lit(False)).when(F.length(candidate) >= WINDOW, long)
+            .when(readable, F.lit(False)).otherwise(short))
 
 
 def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:
