@@ -87,9 +87,10 @@ def exact_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a.astype(np.int64) @ b.astype(np.int64).T
 
 
-def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_ids: np.ndarray, k: int) -> pd.DataFrame:
+def search(queries: np.ndarray, query_ids: np.ndarray, query_keys: np.ndarray,
+           data: np.ndarray, data_ids: np.ndarray, data_keys: np.ndarray, k: int) -> pd.DataFrame:
     """For each query its k best rows of ``data``, ties to the smaller id, leaving
-    out the row with the query's own id."""
+    out the query's own row, which has the same id and key."""
     best = np.full((len(queries), k), np.iinfo(np.int64).min)
     best_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
     sizes_q, sizes_p = np.sqrt((queries**2).sum(axis=1)), np.sqrt((data**2).sum(axis=1))
@@ -101,7 +102,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_id
     def compare(q: Node, p: Node) -> None:
         found = exact_products(queries[q.rows], data[p.rows])
         ids = np.broadcast_to(data_ids[p.rows], found.shape)
-        own = ids == query_ids[q.rows][:, None]
+        own = (ids == query_ids[q.rows][:, None]) & (data_keys[p.rows] == query_keys[q.rows][:, None])
         scores = np.concatenate([best[q.rows], np.where(own, np.iinfo(np.int64).min, found)], axis=1)
         ids = np.concatenate([best_ids[q.rows], np.where(own, np.iinfo(np.int64).max, ids)], axis=1)
         order = np.lexsort((ids, ~scores), axis=1)[:, :k]
@@ -125,20 +126,22 @@ def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_id
 
     descend(cover_tree(queries), cover_tree(data))
     at, rank = np.nonzero(best_ids != np.iinfo(np.int64).max)
-    return pd.DataFrame({"query_id": query_ids[at], "vec_id": best_ids[at, rank], "score": best[at, rank]})
+    return pd.DataFrame({"query_id": query_ids[at], "query_key": query_keys[at],
+                         "vec_id": best_ids[at, rank], "score": best[at, rank]})
 
 
 def scaled_vectors(df: DataFrame, id_column: str, vector_column: str, scale: int = SCALE) -> DataFrame:
     """Columns id and vector, with each component x turned into floor(scale * x).
 
     Rows without an id, and vectors that are null or hold a null or non-finite
-    component, are left out. An id that repeats keeps its least vector.
+    component, are left out. Rows with the same id and vector become one; an id can
+    have several vectors.
     """
     usable = F.forall(vector_column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = F.transform(vector_column, lambda x: F.floor(x.cast("double") * scale).cast("double"))
     return (
         df.where(F.col(id_column).isNotNull() & F.col(vector_column).isNotNull()).where(usable)
-        .groupBy(F.col(id_column).cast("long").alias("id")).agg(F.min(whole).alias("vector"))
+        .select(F.col(id_column).cast("long").alias("id"), whole.alias("vector")).distinct()
     )
 
 
@@ -148,9 +151,9 @@ def search_group(k: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         asks = rows["asks"].to_numpy()
         if asks.all() or not asks.any():
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        vectors, ids = np.stack(rows["vector"]), rows["id"].to_numpy()
-        return search(vectors[asks], ids[asks], vectors[~asks], ids[~asks], k)
+            return pd.DataFrame({"query_id": [], "query_key": [], "vec_id": [], "score": []}, dtype="int64")
+        vectors, ids, keys = np.stack(rows["vector"]), rows["id"].to_numpy(), rows["key"].to_numpy()
+        return search(vectors[asks], ids[asks], keys[asks], vectors[~asks], ids[~asks], keys[~asks], k)
 
     return run
 
@@ -159,17 +162,18 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = K, block_rows: i
     """For each row for which ``is_query`` holds, the ``k`` other rows with the
     greatest inner product: query_id, rank from 1, vec_id and score.
 
-    ``vectors`` has the columns id (unique) and vector (whole numbers). Ties go to
+    ``vectors`` has the columns id and vector (whole numbers), and no row twice. Each
+    vector of an id is a row, with its own ranks if it is a query. Ties go to
     the smaller id; a query with fewer other rows gets them all. Only vectors of
     equal length are compared. An empty table gives no rows. No block holds more
     than about ``block_rows`` rows, so every group fits in a task.
     """
-    rows = saved(vectors.withColumn("asks", is_query), "vectors")
+    rows = saved(vectors.withColumn("asks", is_query).withColumn("key", F.xxhash64("vector")), "vectors")
     n, n_queries = rows.agg(F.count("*"), F.count_if("asks")).first()
     data_blocks, query_blocks = 1 + n // block_rows, 1 + n_queries // block_rows
 
     def dealt(df: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int")).withColumn(
+        return df.withColumn(own, F.pmod(F.xxhash64("id", "key"), F.lit(own_blocks)).cast("int")).withColumn(
             other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
 
     asked = dealt(rows.where("asks"), "query_block", query_blocks, "data_block", data_blocks)
@@ -177,9 +181,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = K, block_rows: i
     found = (
         asked.unionByName(data).withColumn("length", F.size("vector"))
         .groupBy("length", "query_block", "data_block")
-        .applyInPandas(search_group(k), "query_id long, vec_id long, score long")
+        .applyInPandas(search_group(k), "query_id long, query_key long, vec_id long, score long")
     )
-    rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(W.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
