@@ -67,6 +67,25 @@ def block_pairs(rows: DataFrame, key: str, block_rows: int) -> DataFrame:
     )
 
 
+def join_split(rows: DataFrame, table: DataFrame, key: str, count: str, most: int = 100_000) -> DataFrame:
+    """Join ``rows`` with the narrow rows that ``table`` holds, one for each key.
+
+    ``count`` names the column of ``table`` that says how often a key occurs in
+    ``rows``. Keys with more than a ``most``-th part of all occurrences, of which there
+    are fewer than ``most``, go to all tasks. Only rows with rarer keys are dealt by
+    key, so no task gets all rows of a frequent one.
+    """
+    total = table.agg(F.sum(count)).first()[0] or 0
+    frequent = F.col(count) * most > total
+    known = F.broadcast(table.where(frequent).drop(count))
+    joined = rows.join(known, key)
+    rare = table.where(~frequent).drop(count)
+    if rare.isEmpty():
+        return joined
+    others = rows.join(known.select(key), key, "left_anti")
+    return joined.unionByName(others.join(rare, key))
+
+
 def whole_groups(
     batches: Iterator[pa.RecordBatch], keys: list[str], enough_rows: int
 ) -> Iterator[pa.Table]:
