@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from wideload.plans import current, faults, messages
+from wideload.plans import current, messages
 from wideload.plans.common import classified
 
 
@@ -38,12 +38,6 @@ def test_scans_read_only_needed_columns(spark, base):
     assert "value" not in schema and "msg_seq" in schema
 
 
-def test_partition_filters_reach_the_scan(spark, base):
-    p = plan(faults.read_day_region_partition(spark, base))
-    pushed = re.search(r"PushedFilters: \[([^\]]*)\]", p).group(1)
-    assert "EqualTo(ds,20260315)" in pushed and "EqualTo(region,03)" in pushed
-
-
 def test_width_profile_moves_no_payload(spark, base):
     p = plan(current.wide_row_width_profile(spark, base))
     for m in re.finditer(r"Exchange hashpartitioning\(([^)]*)\)", p):

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wideload.functions.report import ascii_upper, strip_spaces
-from wideload.session import configure
-from wideload.sources.tables import scan_nested_partition, scan_partition, scan_partition_list, scan_table
+from wideload.plans.common import table_name
+from wideload.session import configure, scratch_path
+from wideload.sinks.partitioned import PartitionedTable
+from wideload.sources.tables import scan_table
 
 FAULT_COLUMNS = ("vin", "report_id", "dtc_code", "dtc_status", "ecu", "mileage_km", "event_ts", "ds", "region")
+FAULT_DDL = ("vin string, report_id string, dtc_code string, dtc_status string, ecu string, "
+             "mileage_km double, event_ts timestamp, ds string, region string")
 
 
 def fault_events(spark: SparkSession, base: str) -> DataFrame:
@@ -71,19 +75,30 @@ EXAMPLE_SPECS = (
 )
 
 
+def partitioned_fault_events(spark: SparkSession, base: str, *partition_columns: str) -> PartitionedTable:
+    """Store all fault events in a new warehouse table with these partition columns."""
+    table = PartitionedTable(spark, table_name("fault_events"), partition_columns)
+    table.create(scratch_path(spark, "fault-events"), FAULT_DDL)
+    table.append(fault_events(spark, base))
+    return table
+
+
 def read_day_partition(spark: SparkSession, base: str) -> DataFrame:
-    """Rows of one day partition (exact text match on ds)."""
-    return scan_partition(fault_events(spark, base), "ds", EXAMPLE_DAY)
+    """Rows of one day, read from a table partitioned by day (exact text match on ds)."""
+    table = partitioned_fault_events(spark, base, "ds")
+    return table.read_partitions([{"ds": EXAMPLE_DAY}]).select(*FAULT_COLUMNS)
 
 
 def read_day_region_partition(spark: SparkSession, base: str) -> DataFrame:
     """Rows of the partition named by a spec over both partition columns."""
-    return scan_nested_partition(fault_events(spark, base), {"ds": EXAMPLE_DAY, "region": EXAMPLE_REGION})
+    table = partitioned_fault_events(spark, base, "ds", "region")
+    return table.read_partitions([{"ds": EXAMPLE_DAY, "region": EXAMPLE_REGION}]).select(*FAULT_COLUMNS)
 
 
 def read_partition_specs(spark: SparkSession, base: str) -> DataFrame:
     """Rows matching any of several partition specs, each row once."""
-    return scan_partition_list(fault_events(spark, base), EXAMPLE_SPECS)
+    table = partitioned_fault_events(spark, base, "ds", "region")
+    return table.read_partitions(EXAMPLE_SPECS).select(*FAULT_COLUMNS)
 
 
 # Equivalent SQL (DuckDB dialect, tables as views under their names) for the

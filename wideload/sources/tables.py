@@ -30,16 +30,6 @@ def spec_condition(spec: Mapping[str, str | None]) -> Column:
     return reduce(lambda a, b: a & b, parts)
 
 
-def scan_partition(df: DataFrame, column: str, value: str | None) -> DataFrame:
-    """Rows of one partition of a table with a single partition column."""
-    return df.where(spec_condition({column: value}))
-
-
-def scan_nested_partition(df: DataFrame, spec: Mapping[str, str | None]) -> DataFrame:
-    """Rows of one partition chosen by a spec over several partition columns."""
-    return df.where(spec_condition(spec))
-
-
 def scan_partition_list(df: DataFrame, specs: Iterable[Mapping[str, str | None]]) -> DataFrame:
     """Rows matching any of several specs, each row once.
 
