@@ -1,5 +1,7 @@
 """Validation of single messages: each check, its order and the member text."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ CASES = [
     ('{"id":"15","vin":{"b":1,"a":2}}', "accepted", '{"b":1,"a":2}', "15"),
     ('{"id":"14","vin":"A","vin":"B"}', "accepted", "B", "14"),
     ('{"id":true,"vin":"A"}', "accepted", "A", "true"),
+    ('{"id":2e23,"vin":"A"}', "accepted", "A", "2.0E23"),
+    ('{"id":-1.25e-7,"vin":"1E5"}', "accepted", "1E5", "-1.25E-7"),
+    ('{"id":1e7,"vin":"A"}', "accepted", "A", "1.0E7"),
     ('{"id":"6","vin":""}', "empty_vin", None, None),
     ('{"id":"7"}', "empty_vin", None, None),
     ('{"id":"8","vin":null}', "empty_vin", None, None),
@@ -42,6 +47,10 @@ CASES = [
     ('{"id":"11","vin":"A"}]', "not_json", None, None),
     ("1}x", "not_json", None, None),
     ("1,2", "not_json", None, None),
+    ("1],[2", "not_json", None, None),
+    ('1,"end":1', "not_json", None, None),
+    ('1,"end":1}', "not_json", None, None),
+    ('1],"end":1}', "not_json", None, None),
     ("{'id':'12','vin':'A'}", "not_json", None, None),
     ('{"id":"16","vin":"A",}', "not_json", None, None),
     ('{"id":"17","vin":"A","x":NaN}', "not_json", None, None),
@@ -91,9 +100,10 @@ def test_parses_are_not_repeated_by_filters(spark):
     configure(spark)
     df = spark.createDataFrame([(1, CASES[0][0])], "msg_seq bigint, value string")
     plan = classify(df).where(F.col("reason") == "accepted")._jdf.queryExecution().executedPlan().toString()
-    # The two full parses run once per row; the text is read again only in
-    # the guarded fallback for members that are not strings or integers.
-    assert plan.count('concat({"k":') == 1 and plan.count("concat([") == 1
+    # The two full parses run once per row; the text is read again only in the
+    # guarded fallbacks for deep nesting and for members that are not strings or integers.
+    assert len(re.findall(r'concat\(\{"k":, value#\d+, \}\)', plan)) == 1
+    assert plan.count('concat({"k":[') == 1
 
 
 # Made-up reportTime members and the kind each should get.
@@ -186,3 +196,31 @@ def test_patterns_do_not_pass_a_final_line_break(spark):
         vin_kind(F.lit("LZZ1AAAA7K0000012\n")).alias("vin"),
         id_form(F.parse_json(F.lit('"12\\n"')), F.lit("12\n")).alias("id")).first()
     assert (row.vin, row.id) == ("other", "string")
+
+
+@pytest.mark.parametrize("levels", [900, 20_000, 200_000])
+def test_deeply_nested_messages_are_messages_like_others(spark, levels):
+    configure(spark)
+    nested = "[" * levels + "]" * levels
+    # Made-up messages; each deep one stands among ordinary ones.
+    cases = [
+        (f'{{"vin":"A","id":"1","x":{nested}}}', "accepted", "A", "1"),
+        (f'{{"x":{{"y":{nested}}},"vin":7,"id":2.50}}', "accepted", "7", "2.5"),
+        (f'{{"id":"1","x":{nested}}}', "empty_vin", None, None),
+        (nested, "empty_vin", None, None),
+        (nested[:-1], "not_json", None, None),
+        (nested + "]", "not_json", None, None),
+        (nested + ",1", "not_json", None, None),
+        (f'{{"vin":"A","id":"1","x":{nested}}} x', "not_json", None, None),
+        ('{"vin":"A","id":"2"}', "accepted", "A", "2"),
+    ]
+    df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "msg_seq bigint, value string")
+    for keep_report in (False, True):
+        found = classify(df, keep_report=keep_report).orderBy("msg_seq").collect()
+        assert [(r.reason, r.vin, r.id) for r in found] == [c[1:] for c in cases]
+
+
+def test_infinite_number_as_id(spark):
+    configure(spark)
+    df = spark.createDataFrame([('{"vin":"A","id":1e400}',)], "value string")
+    assert classify(df).first().id == "Infinity"

@@ -12,7 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wideload.functions.json import array_wrapped_length, member_text_fields, variant_type, wrapped_variant
+from wideload.functions.json import (
+    fits_array,
+    is_deep_value,
+    member_text,
+    member_text_fields,
+    variant_type,
+    wrapped_variant,
+)
 
 ACCEPTED = "accepted"
 NOT_JSON = "not_json"
@@ -31,7 +38,8 @@ def classify(messages: DataFrame, value: str = "value", keep_report: bool = Fals
     :func:`wideload.functions.json.member_text_fields`), NULL unless the
     message is accepted. With ``keep_report`` the parsed report is kept as a
     variant column ``report`` so later steps can read other members without
-    parsing the text again.
+    parsing the text again. A report nested more than 1000 levels deep has its vin and
+    id read, but no variant.
 
     The expensive parts (two parses and the member reads) are computed
     behind generators, so filters on ``reason`` cannot be pushed beneath them
@@ -41,9 +49,9 @@ def classify(messages: DataFrame, value: str = "value", keep_report: bool = Fals
     wrapped = wrapped_variant(text)
     parsed = messages.select(
         "*",
-        F.inline(F.array(F.struct(wrapped.alias("_w"), array_wrapped_length(text).alias("_n")))),
+        F.inline(F.array(F.struct(wrapped.alias("_w"), fits_array(text).alias("_fits")))),
     )
-    valid = F.coalesce(F.col("_w").isNotNull() & (F.col("_n") == 1), F.lit(False))
+    valid = F.when(F.col("_fits"), F.col("_w").isNotNull() | is_deep_value(text)).otherwise(F.lit(False))
     body = F.col("_w")
     is_null = valid & F.coalesce(F.is_variant_null(body), F.lit(False))
     vin_v = F.variant_get(F.col("_w"), "$.vin", "variant")
@@ -53,15 +61,16 @@ def classify(messages: DataFrame, value: str = "value", keep_report: bool = Fals
     # the variant does not keep, so those rare rows parse the text once more.
     # That fallback stays outside the generator below, which keeps the
     # generator in generated code.
-    simple = F.coalesce(variant_type(vin_v), F.lit("STRING")).isin("STRING", "BIGINT") & F.coalesce(
-        variant_type(id_v), F.lit("STRING")
-    ).isin("STRING", "BIGINT")
+    simple = F.col("_w").isNotNull() & F.coalesce(variant_type(vin_v), F.lit("STRING")).isin(
+        "STRING", "BIGINT") & F.coalesce(variant_type(id_v), F.lit("STRING")).isin("STRING", "BIGINT")
     fields = F.when(
         valid & ~is_null,
         F.struct(
             simple.alias("simple"),
             F.variant_get(vin_v, "$", "string").alias("vin"),
             F.variant_get(id_v, "$", "string").alias("id"),
+            F.when(~simple, vin_v).alias("vin_member"),
+            F.when(~simple, id_v).alias("id_member"),
         ),
     )
     staged = parsed.select(
@@ -78,8 +87,11 @@ def classify(messages: DataFrame, value: str = "value", keep_report: bool = Fals
         ),
     )
     from_text = member_text_fields(F.col(value), ["vin", "id"])
-    vin = F.when(F.col("_f.simple"), F.col("_f.vin")).when(F.col("_f").isNotNull(), from_text.getField("vin"))
-    rid = F.when(F.col("_f.simple"), F.col("_f.id")).when(F.col("_f").isNotNull(), from_text.getField("id"))
+    vin, rid = (
+        F.when(F.col("_f.simple"), F.col(f"_f.{name}")).when(
+            F.col("_f").isNotNull(), member_text(F.col(f"_f.{name}_member"), from_text.getField(name)))
+        for name in ("vin", "id")
+    )
     reason = (
         F.when(~F.col("_valid"), F.lit(NOT_JSON))
         .when(F.col("_null"), F.lit(NULL_RECORD))
