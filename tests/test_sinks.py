@@ -4,6 +4,7 @@ row."""
 
 import uuid
 
+import pytest
 
 from wideload.operators.cells import latest_cells
 from wideload.session import configure, scratch_path
@@ -47,6 +48,43 @@ def test_cell_table_resolves_latest_and_replays(spark):
     assert ("B", "cf1", "r1", "latest", 9) in {tuple(r) for r in t.current().collect()}
 
 
+class Interrupted(CellTable):
+    """Runs something else between two steps of its own."""
+
+    meanwhile = None
+
+    def _batch_path(self, generation, batch_id):
+        if self.meanwhile:
+            step, self.meanwhile = self.meanwhile, None
+            step()
+        return super()._batch_path(generation, batch_id)
+
+
+def test_batches_written_during_a_compaction_stay(spark):
+    configure(spark)
+    root = scratch_path(spark, "cells")
+    compactor, writer = Interrupted(spark, root, writer="a"), Interrupted(spark, root, writer="b")
+    writer.write_batch(spark.createDataFrame(BATCH0, CELL), 0)
+    late = [[("L", "cf1", f"r{i}", "late", i)] for i in range(3)]
+    # A whole batch before the snapshot is written.
+    compactor.meanwhile = lambda: writer.write_batch(spark.createDataFrame(late[0], CELL), 1)
+    compactor.compact()
+    # A batch that began before a whole compaction and ends after it.
+    writer.meanwhile = compactor.compact
+    writer.write_batch(spark.createDataFrame(late[1], CELL), 2)
+    expected = sorted([*BATCH0, *late[0], *late[1]])
+    assert sorted({tuple(r) for r in compactor.current().collect()}) == expected
+    # A compaction that fails leaves all cells in place, and the next one takes them up.
+    compactor.meanwhile = lambda: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        compactor.compact()
+    writer.write_batch(spark.createDataFrame(late[2], CELL), 3)
+    expected = sorted([*expected, *late[2]])
+    assert sorted({tuple(r) for r in compactor.current().collect()}) == expected
+    compactor.compact()
+    assert sorted(tuple(r) for r in compactor.versions().collect()) == expected
+
+
 def test_keyed_table_merge_is_idempotent_and_order_free(spark):
     configure(spark)
     t = KeyedTable(spark, name("keyed"), scratch_path(spark, "keyed"), CELL,

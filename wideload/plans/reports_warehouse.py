@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wideload.functions.json import strict_variant
 from wideload.functions.report import ascii_upper, local_day, report_instant, strip_spaces
+from wideload.operators.asof import asof_join
 from wideload.operators.cells import DEFAULT_FAMILY
 from wideload.operators.reports import code_entries, current_members, number_member, string_member
 from wideload.plans.common import accepted_messages
@@ -92,3 +93,17 @@ def backfill_fault_events(spark: SparkSession, reported: DataFrame, table: str)
     missing = spark.read.schema(missing.schema).parquet(path)
     append_partitions(spark, missing, table)
     return missing
+
+
+def fault_events_as_of_report(spark: SparkSession, base: str) -> DataFrame:
+    """Each fault event with its vehicle's latest accepted report at that moment, which
+    tells the software then installed. Later reports and corrections do not count."""
+    path = scratch_path(spark, "sent-reports")
+    accepted_messages(spark, base, keep_report=True).select(
+        "vin", F.col("id").alias("latest_id"), F.col("msg_seq").alias("latest_seq"), F.col("msg_ts").alias("latest_ts"),
+        string_member(F.col("report"), "softVer").alias("soft_ver"),
+    ).write.parquet(path)
+    joined = asof_join(fault_events(spark, base), spark.read.parquet(path), "vin", "event_ts", "latest_ts",
+                       order=("latest_seq",))
+    return joined.select("vin", "report_id", "dtc_code", "ecu", "event_ts", "ds", "latest.latest_id", "latest.latest_seq",
+                         "latest.latest_ts", "latest.soft_ver")
