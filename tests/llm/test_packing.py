@@ -1,6 +1,7 @@
 """Packing: exact round trip of all tokens, and the number of sequences."""
 
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -74,3 +75,14 @@ def test_plan_places_every_piece_once(counts):
 def test_two_pieces_replace_the_smallest():
     # Greedy filling gives 6 + 3 with a gap of 1; 2 + 2 in place of the 3 closes it.
     assert packing.plan_bins({6: 1, 3: 1, 2: 2}, 10) == [(1, [6, 2, 2]), (1, [3])]
+
+
+def test_word_memory_keeps_within_its_bytes():
+    words = packing.WordIds(TOKENIZER, most_bytes=200_000)
+    fresh = packing.WordIds(TOKENIZER)
+    rng = random.Random(1)
+    for _ in range(5000):
+        word = "".join(rng.choices("abcdefg19-", k=rng.choice([3, 12, 70, 400]))).encode()
+        assert words.of(word) == fresh.of(word)
+        assert sum(len(k) + len(v) + packing.ENTRY_BYTES for k, v in words.items()) <= 200_000
+        assert max(map(len, words), default=0) <= packing.LONGEST_KEPT

@@ -27,6 +27,10 @@ CAPACITY = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 ROWS_PER_PART = 200_000
+# What a worker remembers of words: in all, the longest word, and Python's share of each.
+MEMORY_BYTES = 48 << 20
+LONGEST_KEPT = 64
+ENTRY_BYTES = 170
 PIECES_TYPE = pa.list_(pa.struct([
     ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
 ]))
@@ -37,13 +41,13 @@ class WordIds(dict):
     """Token ids, as little-endian 32-bit integers, of words between white space.
 
     The tokenizer drops white space and never joins characters across it, so a
-    text's ids are those of its words in turn. Each distinct word is encoded once
-    and remembered; the memory is emptied at ``most`` words. It also lowers all
-    letters and parts letters and digits from signs, so capitals and a closing
-    sign need no encoding of their own.
+    text's ids are those of its words in turn. Words are encoded once and
+    remembered, unless they are long; the memory is emptied at ``most_bytes``.
+    The tokenizer also lowers all letters and parts letters and digits from signs,
+    so capitals and a closing sign need no encoding of their own.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most_bytes: int = MEMORY_BYTES):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -55,11 +59,9 @@ class WordIds(dict):
             for c in map(chr, range(0x180)) if c.isalpha() and c == c.lower()
         }
         self.letters = frozenset(map(chr, self.spelling))
-        self.most = most
+        self.most_bytes, self.held_bytes = most_bytes, 0
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
         # Names of special tokens stand in angle brackets and keep their case.
         lower = word if b"<" in word else word.lower()
         if lower != word:
@@ -72,7 +74,13 @@ class WordIds(dict):
                 ids = array("I", [t.id for t in self.split_word(text.translate(self.spelling))]).tobytes()
             else:
                 ids = array("I", self.encode(text, add_special_tokens=False).ids).tobytes()
-        self[word] = ids
+        if len(word) <= LONGEST_KEPT:
+            size = len(word) + len(ids) + ENTRY_BYTES
+            self.held_bytes += size
+            if self.held_bytes > self.most_bytes:
+                self.clear()
+                self.held_bytes = size
+            self[word] = ids
         return ids
 
     def of(self, text: bytes) -> bytes:
