@@ -4,7 +4,6 @@ import random
 import re
 from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 
 from tests.conftest import read_rows
@@ -72,7 +71,7 @@ def varied_texts(seed, n):
     return texts
 
 
-@pytest.mark.parametrize("block_shingles", [jaccard.BLOCK_SHINGLES, 600])
+@pytest.mark.parametrize("block_shingles", [jaccard.BLOCK_SHINGLES, 8000])
 def test_families_around_the_limit(spark, documents, block_shingles):
     rows = list(enumerate(varied_texts(1, 1500)))
     docs = documents(rows).repartition(5)
@@ -80,21 +79,6 @@ def test_families_around_the_limit(spark, documents, block_shingles):
     assert Counter(map(tuple, found.drop("text_hash").collect())) == plain(rows)
 
 
-def test_similar_sets_share_a_signature():
-    rng = np.random.default_rng(2)
-    signatures = jaccard.Signatures(80)
-    for size in [*range(1, 60), 200, 1000]:
-        for _ in range(40):
-            every = np.unique(rng.integers(0, 1 << 63, 2 * size + 2).astype(np.uint64))
-            rng.shuffle(every)
-            a = every[:size]
-            gone = rng.integers(0, size // 5 + 1)
-            b = np.append(a[gone:], every[size:size + rng.integers(0, size // 4 + 1)])
-            shared = size - gone
-            if 100 * shared >= 80 * (size + len(b) - shared):
-                assert len(np.intersect1d(signatures.of(np.sort(a)), signatures.of(np.sort(b))))
-
-
 def test_odd_rows(spark, documents):
     text = "One two three four five six seven"
     rows = [(5, text), (2, text.lower()), (2, text.lower()), (9, None), (8, ""), (7, " \n\t"), (6, "one two"),

@@ -2,10 +2,11 @@
 
 Two steps find all links between the shingle sets of a corpus.
 
-1. Candidates. Similar sets differ in few shingles. A set is cut, by shingle hash, into
-   more parts than a similar set can spoil, so two similar sets have a part in common.
-   Sets that reach each other through equal parts form a neighbourhood, and no link
-   leaves it.
+1. Candidates. All shingles stand in one order: a fixed share of them, chosen by hash,
+   comes first, the rarest of these at the front. A set can miss few shingles of a
+   similar one. So the first shingles of two similar sets have one in common. For most
+   texts these occur nowhere else, which ends the matter. Sets that reach each other
+   through shared ones form a neighbourhood, and no link leaves it.
 2. Comparison. A task partitions the sets of a neighbourhood into groups of similar
    sets and keeps the union of each group's shingles as a matrix of shingles and groups.
    The overlap of a set with a union bounds its overlap with every member. So only the
@@ -22,7 +23,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
 
 from wideload.llm.common import filter_before_joins, group_starts, join_split, row_key, saved, text_bytes, whole_groups
 from wideload.llm.components import connected_components
@@ -33,7 +33,9 @@ PERCENT = 80
 # Sets are compared in blocks of about so many shingles.
 BLOCK_SHINGLES = 4_000_000
 BLOCK_ROWS = 4096
-ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+# Shingles with a lower hash are counted over all sets, three tenths of them.
+COUNTED = np.uint64((3 << 32) // 10 << 32)
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -56,81 +58,38 @@ def shingles(text: bytes, words: int) -> np.ndarray:
     return np.unique(joined)
 
 
-class Signatures:
-    """Hashes of the parts of a set, of which similar sets share at least one.
-
-    Sizes are divided into levels so wide that similar sets lie on the same level or on
-    neighbouring ones. A set takes part on its own level and on the one below. There,
-    two similar sets differ in at most ``spoilt`` shingles, and each of these spoils one
-    part at most. So a set with more than ``spoilt`` non-empty parts shares one with
-    every similar set. Sets with fewer non-empty parts also find each other by their
-    ``spoilt + 1`` least shingles.
-    """
-
-    def __init__(self, percent: int):
-        self.percent = percent
-        self.starts = [1]
-
-    def level(self, size: int) -> int:
-        while self.starts[-1] <= size:
-            self.starts.append(max(self.starts[-1] + 1, -(-self.starts[-1] * 100 // self.percent)))
-        return int(np.searchsorted(self.starts, size, "right")) - 1
-
-    def spoilt(self, level: int) -> int:
-        """In how many shingles two similar sets can differ if the smaller is on ``level``."""
-        smaller = self.starts[level + 1] - 1
-        return (smaller + smaller * 100 // self.percent) * (100 - self.percent) // (100 + self.percent)
-
-    def of(self, found: np.ndarray) -> np.ndarray:
-        own = self.level(len(found))
-        out = []
-        for level in range(max(0, own - 1), own + 1):
-            spoilt = self.spoilt(level)
-            n_parts = spoilt + 1 + (spoilt + 11) // 12
-            part = (found >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)
-            begin = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            place = part[begin] * ODD[1] + np.uint64(level + 1) * ODD[2:]
-            out.append(mixed(np.add.reduceat(mixed(found), begin) + place))
-            if len(begin) <= spoilt:
-                out.append(mixed(found[:spoilt + 1] + np.uint64(level + 1) * ODD[2:]))
-        return np.concatenate(out)
-
-
-def lists(owners: np.ndarray, values: np.ndarray, n: int) -> pa.ListArray:
-    """An array of ``n`` lists from values sorted by their owner."""
-    ends = np.cumsum(np.bincount(owners, minlength=n))
-    return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), pa.array(values.view(np.int64)))
+def places(size: int, percent: int) -> int:
+    """How many of its first shingles a set needs to meet every similar set: one more
+    than a similar set can lack."""
+    return size * (100 - percent) // 100 + 1
 
 
 def sketched(words: int, percent: int):
-    """A task that gives each text the hash and size of its shingle set and signatures.
+    """A task that gives each text the hash and size of its shingle set and the shingles
+    that can be among the first: those below ``COUNTED``, or more if these are too few.
 
-    A signature that several texts of a batch have goes out with the first of them, and
-    the others name its set as ``near``. So a frequent signature, or a text with many
-    copies, gives few rows.
+    Of equal sets in a batch, one gives its shingles. So copies cost little.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signatures = Signatures(percent)
         for batch in batches:
             n = batch.num_rows
-            sizes, ids, found = np.zeros(n, np.int64), np.zeros(n, np.uint64), []
+            sizes, counted, ids = np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n, np.uint64)
+            known, first = set(), []
             for i, text in enumerate(batch["bytes"]):
                 own = shingles(text.as_py(), words)
-                sizes[i], ids[i] = len(own), xxhash.xxh3_64_intdigest(own.tobytes())
-                found.append(signatures.of(own) if len(own) else own)
-            owners = np.repeat(np.arange(n), [len(f) for f in found])
-            every = np.concatenate(found) if n else np.empty(0, np.uint64)
-            _, first, which = np.unique(every, return_index=True, return_inverse=True)
-            is_first = np.zeros(len(every), bool)
-            is_first[first] = True
-            other = np.flatnonzero(~is_first)
-            links = np.stack([owners[other], owners[first[which[other]]]])
-            links = np.unique(links[:, ids[links[0]] != ids[links[1]]], axis=1)
+                key = xxhash.xxh3_64_intdigest(own.tobytes())
+                sizes[i], counted[i], ids[i] = len(own), np.searchsorted(own, COUNTED), key
+                enough = 0 if key in known or not len(own) else max(counted[i], places(len(own), percent))
+                first.append(own[:enough])
+                known.add(key)
+            ends = np.cumsum([0, *map(len, first)]).astype(np.int32)
+            every = np.concatenate([np.empty(0, np.uint64), *first]).view(np.int64)
+            unfilled = np.array([places(size, percent) for size in sizes.tolist()]) - counted
             yield pa.RecordBatch.from_arrays(
-                [batch["row"], pa.array(sizes), pa.array(ids.view(np.int64)),
-                 lists(owners[is_first], every[is_first], n), lists(links[0], ids[links[1]], n)],
-                ["row", "n_shingles", "set", "signatures", "near"])
+                [batch["row"], pa.array(sizes), pa.array(unfilled), pa.array(ids.view(np.int64)),
+                 pa.ListArray.from_arrays(ends, pa.array(every))],
+                ["row", "n_shingles", "unfilled", "set", "first"])
 
     return run
 
@@ -227,13 +186,27 @@ def compared(words: int, percent: int):
     return run
 
 
-def neighbourhoods(sketches: DataFrame) -> DataFrame:
-    """Columns set and root: sets that equal signatures connect have the same root."""
-    postings = sketches.select(F.explode("signatures").alias("signature"), "set")
-    before = F.lag("set").over(W.partitionBy("signature").orderBy("set"))
-    met = postings.select("set", before.alias("near")).where("near <> set")
-    links = met.unionByName(sketches.select("set", F.explode("near").alias("near")))
-    return connected_components(links.distinct()).withColumnRenamed("node", "set")
+def first_shared(postings: DataFrame, sets: DataFrame) -> DataFrame:
+    """Columns set and shingle: the first shingles of each set that other sets have too."""
+    counts = postings.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("set").alias("least"), F.max("set").alias("most")).where("least < most")
+    shared = saved(counts.select("shingle", "n", F.col("n").alias("rank")), "shared")
+    is_counted = F.shiftrightunsigned("shingle", 32) < int(COUNTED >> np.uint64(32))
+    own = join_split(postings, shared, "shingle", "n").groupBy("set").agg(
+        F.collect_set(F.when(is_counted, F.struct("rank", "shingle"))).alias("counted"),
+        F.collect_set(F.when(~is_counted, F.col("shingle"))).alias("others"))
+    # Of the counted shingles, those of no other set come first and take their places.
+    room = F.greatest(F.col("unfilled") + F.size("counted"), F.lit(0)).cast("int")
+    first = F.slice(F.array_sort("counted"), F.lit(1), room)["shingle"]
+    return own.join(sets, "set").select("set", F.explode(F.concat(first, "others")).alias("shingle"))
+
+
+def neighbourhoods(sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """Columns set and root: sets that first shingles connect have the same root."""
+    first = saved(first_shared(sketches.select(F.explode("first").alias("shingle"), "set"), sets), "first")
+    least = saved(first.groupBy("shingle").agg(F.min("set").alias("near"), F.count("*").alias("n")), "least")
+    links = join_split(first, least, "shingle", "n").where("near <> set").select("set", "near").distinct()
+    return connected_components(links).withColumnRenamed("node", "set")
 
 
 def in_blocks(sets: DataFrame, block_shingles: int) -> DataFrame:
@@ -266,12 +239,13 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     row_type = keyed.schema["row"].dataType.simpleString()
     sketches = saved(keyed.mapInArrow(
         sketched(words, percent),
-        f"row {row_type}, n_shingles long, set long, signatures array<long>, near array<long>"), "sketches")
+        f"row {row_type}, n_shingles long, unfilled long, set long, first array<long>"), "sketches")
     full = sketches.where("n_shingles > 0")
     sets = saved(full.groupBy("set").agg(
         F.min("row").alias("row"), F.min("row.id").alias("first_id"), F.max("n_shingles").alias("n_shingles"),
-        F.count("*").alias("n_rows")), "sets")
-    dealt = saved(in_blocks(saved(sets.join(neighbourhoods(full), "set"), "neighbours"), block_shingles), "blocks")
+        F.max("unfilled").alias("unfilled"), F.count("*").alias("n_rows")), "sets")
+    near = saved(sets.join(neighbourhoods(full, sets), "set"), "neighbours")
+    dealt = saved(in_blocks(near, block_shingles), "blocks")
     keys = ["root", "block_a", "block_b"]
     links = keyed.join(dealt, "row").select(*keys, "set", "bytes").repartition(*keys).sortWithinPartitions(*keys)
     classes = connected_components(links.mapInArrow(compared(words, percent), "a long, b long"))
