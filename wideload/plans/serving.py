@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wideload.operators.cells import CELL_KEY, merge_versions
-from wideload.plans.common import cell_writes, current_cells
-from wideload.session import configure
+from wideload.plans.common import cell_writes, current_cells, table_name
+from wideload.plans.faults import fault_events
+from wideload.session import configure, scratch_path
+from wideload.sinks.clustered import ClusteredCells
 from wideload.sources.tables import scan_table
 
 
@@ -68,6 +70,18 @@ def merged_vehicle_wide_rows(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# How many vehicles the look-up job asks for.
+WATCHED_VEHICLES = 10
+
+
+def lookup_vehicle_reports(spark: SparkSession, base: str) -> DataFrame:
+    """All stored cells of the vehicles with the most fault events, read by key from a
+    serving table that is stored for look-ups."""
+    events = fault_events(spark, base).groupBy("vin").count()
+    watched = [r.vin for r in events.orderBy(F.desc("count"), "vin").limit(WATCHED_VEHICLES).collect()]
+    table = ClusteredCells(spark, table_name("serving_by_vehicle"), scratch_path(spark, "serving-by-vehicle"))
+    table.store(merged_serving_cells(spark, base).drop("source"))
+    return table.lookup(watched)
 
 
 # Equivalent SQL (DuckDB dialect, tables as views under their names).
