@@ -52,11 +52,9 @@ def block_pairs(rows: DataFrame, key: str, block_rows: int) -> DataFrame:
     group. A key with few rows forms the single group (0, 0). A frequent key is
     cut into blocks by row hash, and every pair of its blocks forms a group.
     """
-    frequent = (
-        rows.groupBy(key).count().where(F.col("count") > block_rows)
-        .select(key, F.ceil(F.col("count") / block_rows).cast("int").alias("n_blocks"))
-    )
-    dealt = rows.join(frequent, key, "left").withColumn("n_blocks", F.coalesce("n_blocks", F.lit(1)))
+    frequent = rows.groupBy(key).count().where(F.col("count") > block_rows).withColumn(
+        "n_blocks", F.ceil(F.col("count") / block_rows).cast("int"))
+    dealt = join_split(rows, frequent, key, "count", how="left").withColumn("n_blocks", F.coalesce("n_blocks", F.lit(1)))
     own = F.pmod(F.xxhash64(*rows.columns), F.col("n_blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     return (
@@ -67,8 +65,10 @@ def block_pairs(rows: DataFrame, key: str, block_rows: int) -> DataFrame:
     )
 
 
-def join_split(rows: DataFrame, table: DataFrame, key: str, count: str, most: int = 100_000) -> DataFrame:
-    """Join ``rows`` with the narrow rows that ``table`` holds, one for each key.
+def join_split(rows: DataFrame, table: DataFrame, key: str, count: str, most: int = 100_000,
+               how: str = "inner") -> DataFrame:
+    """Join ``rows`` with the narrow rows that ``table`` holds, one for each key; ``how``
+    is inner or left.
 
     ``count`` names the column of ``table`` that says how often a key occurs in
     ``rows``. Keys with more than a ``most``-th part of all occurrences, of which there
@@ -78,12 +78,11 @@ def join_split(rows: DataFrame, table: DataFrame, key: str, count: str, most: in
     total = table.agg(F.sum(count)).first()[0] or 0
     frequent = F.col(count) * most > total
     known = F.broadcast(table.where(frequent).drop(count))
-    joined = rows.join(known, key)
     rare = table.where(~frequent).drop(count)
     if rare.isEmpty():
-        return joined
+        return rows.join(known, key, how)
     others = rows.join(known.select(key), key, "left_anti")
-    return joined.unionByName(others.join(rare, key))
+    return rows.join(known, key).unionByName(others.join(rare, key, how))
 
 
 def whole_groups(

@@ -26,6 +26,7 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{12,}+"
 HEX_NUMBER = r"[0-9a-f]{32,}+"
 WINDOW = 24
 SHORT_WINDOW = 16
+PIECE = 64
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{SHORT_WINDOW},}}+"
 # Least entropy, in bits per character, of a window of random characters. Of 24
 # random characters, 99% reach 3.0 for hexadecimal digits and 3.5 for digits with
@@ -54,8 +55,9 @@ ALLOWED = (
 )
 
 
-def highest_entropy(candidate: Column, window: int = WINDOW) -> Column:
-    """The greatest Shannon entropy of the windows of ``window`` characters.
+def highest_entropy(characters: Column, window: int = WINDOW) -> Column:
+    """The greatest Shannon entropy of the windows of ``window`` characters, which are
+    given as an array column or lambda variable.
 
     The state holds the sum of c * log2(c) over the counts c in the window. Only
     the terms of the leaving and the entering character change with a step.
@@ -64,15 +66,14 @@ def highest_entropy(candidate: Column, window: int = WINDOW) -> Column:
         return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(F.lit(0.0))
 
     def count(within: Column, character: Column) -> Column:
-        return F.length(within) - F.length(F.replace(within, character, F.lit("")))
+        return F.size(F.filter(within, lambda c: c == character))
 
     def slide(s: Column, i: Column) -> Column:
-        entering = F.substring(candidate, i, F.lit(1))
+        entering = F.get(characters, i - 1)
         full = i > window
-        leaving = F.when(full, F.substring(candidate, i - window, F.lit(1)))
-        staying = F.substring(candidate, F.greatest(i - window + 1, F.lit(1)), F.least(i, F.lit(window)) - 1)
-        left = count(staying, leaving)
-        joined = count(staying, entering)
+        leaving = F.get(characters, i - window - 1)
+        staying = F.slice(characters, F.greatest(i - window + 1, F.lit(1)), F.least(i, F.lit(window)) - 1)
+        left, joined = count(staying, leaving), count(staying, entering)
         terms = (s["terms"] + term(joined + 1) - term(joined)
                  - F.when(full, term(left + 1) - term(left)).otherwise(F.lit(0.0)))
         entropy = F.log2(F.lit(float(window))) - terms / window
@@ -80,7 +81,22 @@ def highest_entropy(candidate: Column, window: int = WINDOW) -> Column:
             s["best"], F.when(i >= window, entropy).otherwise(F.lit(0.0))).alias("best"))
 
     start = F.struct(F.lit(0.0).alias("terms"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(candidate)), start, slide, lambda s: s["best"])
+    return F.aggregate(F.sequence(F.lit(1), F.size(characters)), start, slide, lambda s: s["best"])
+
+
+def reaches_entropy(candidate: Column, window: int, limit: Column) -> Column:
+    """Whether any window of ``window`` characters has at least the entropy ``limit``.
+
+    A long candidate is searched in pieces that share all but one character of a window,
+    up to the first that reaches the limit.
+    """
+    def pieces(characters: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(characters) - window + 1, F.lit(1)), F.lit(PIECE))
+        return F.transform(starts, lambda at: F.slice(characters, at, F.lit(PIECE + window - 1)))
+
+    # As the only element of an array, the characters are split off once for all pieces.
+    every = F.get(F.transform(F.array(F.split(candidate, "")), pieces), F.lit(0))
+    return F.exists(every, lambda piece: highest_entropy(piece, window) >= limit)
 
 
 def looks_random(candidate: Column, allowed: Sequence[str] = ALLOWED) -> Column:
@@ -96,7 +112,7 @@ def looks_random(candidate: Column, allowed: Sequence[str] = ALLOWED) -> Column:
 
     def reaches(window: int, hexadecimal: float, single: float, mixed: float) -> Column:
         limit = F.when(is_hex, hexadecimal).when(one_case & unlike_words, single).otherwise(mixed)
-        return highest_entropy(candidate, window) >= limit
+        return reaches_entropy(candidate, window, limit)
 
     long = reaches(WINDOW, HEX_LIMIT, ONE_CASE_LIMIT, MIXED_LIMIT)
     short = reaches(SHORT_WINDOW, SHORT_HEX_LIMIT, SHORT_ONE_CASE_LIMIT, SHORT_MIXED_LIMIT)

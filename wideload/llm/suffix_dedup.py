@@ -26,7 +26,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from wideload.llm.common import block_pairs, filter_before_joins, group_starts, row_key, saved, text_bytes, whole_groups
+from wideload.llm.common import (
+    block_pairs,
+    filter_before_joins,
+    group_starts,
+    join_split,
+    row_key,
+    saved,
+    text_bytes,
+    whole_groups,
+)
 from wideload.sources.tables import scan_table
 
 LENGTH = 400
@@ -218,7 +227,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     keyed = docs.select(row_key().alias("row"), text_bytes().alias("bytes"))
     found = saved(keyed.select("row", F.inline(anchors(F.col("bytes"), length, gram))), "anchors")
     again = saved(found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"), "grams")
-    places = saved(found.join(again.where("n > 1").select("gram"), "gram"), "places")
+    places = saved(join_split(found, again, "gram", "n"), "places")
     # Places with equal surroundings are repeats of each other as a whole. From here
     # on one of them stands for all.
     kinds = saved(places.groupBy("gram", "around").agg(
