@@ -216,7 +216,7 @@ def in_blocks(sets: DataFrame, block_shingles: int) -> DataFrame:
     own = F.pmod(F.xxhash64("set"), F.col("n_blocks")).cast("int")
     dealt = join_split(sets, sizes, "root", "n").withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    return dealt.select("root", "set", "row", F.least("own", "other").alias("block_a"),
+    return dealt.select("root", "set", "row", "n_blocks", F.least("own", "other").alias("block_a"),
                         F.greatest("own", "other").alias("block_b"))
 
 
@@ -247,7 +247,8 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     near = saved(sets.join(neighbourhoods(full, sets), "set"), "neighbours")
     dealt = saved(in_blocks(near, block_shingles), "blocks")
     keys = ["root", "block_a", "block_b"]
-    links = keyed.join(dealt, "row").select(*keys, "set", "bytes").repartition(*keys).sortWithinPartitions(*keys)
+    # The condition holds for all, but only a filtered side filters the texts before they move.
+    links = keyed.join(dealt.where("n_blocks > 0"), "row").select(*keys, "set", "bytes").repartition(*keys).sortWithinPartitions(*keys)
     classes = connected_components(links.mapInArrow(compared(words, percent), "a long, b long"))
     rooted = saved(sets.join(classes.withColumnRenamed("node", "set"), "set", "left").select(
         "set", "first_id", "n_rows", F.coalesce("root", "set").alias("root")), "classes")
