@@ -29,7 +29,9 @@ JOBS: dict[str, Job] = {
         "top_fault_codes", "dtc_cooccurrence", "vehicle_last_position", "vehicle_wide_rows",
         "wide_row_width_profile", "orphan_fault_events", "vehicle_fault_episodes",
     ]),
-    **_public_jobs(serving, ["serving_latest_versions", "serving_change_set", "merged_vehicle_wide_rows"]),
+    **_public_jobs(serving, [
+        "serving_latest_versions", "serving_change_set", "merged_vehicle_wide_rows", "lookup_vehicle_reports",
+    ]),
     **_public_jobs(outputs, [
         "reject_quarantine", "stage_tap_audit", "cell_json_messages", "write_cells_table", "search_bulk_export",
         "upsert_messages_into_serving", "relational_append_export", "warehouse_table_load",
@@ -38,9 +40,11 @@ JOBS: dict[str, Job] = {
     **_public_jobs(streams, [
         "report_stream_ingest", "hourly_reject_rates_stream", "stream_dedup_redeliveries",
         "stream_vehicle_activity_windows", "stream_upsert_serving",
-        "user_function_report_stream",
+        "user_function_report_stream", "stream_silent_vehicles",
+    ]),
+    **_public_jobs(reports_warehouse, [
+        "publish_reports_to_warehouse", "fault_events_with_reports", "fault_events_as_of_report",
     ]),
-    **_public_jobs(reports_warehouse, ["publish_reports_to_warehouse", "fault_events_with_reports"]),
     **_public_jobs(faults, [
         "fault_events_daily_summary", "fault_code_counts", "fault_events_dedup", "fault_partition_inventory",
         "read_day_partition", "read_day_region_partition", "read_partition_specs",
