@@ -10,6 +10,7 @@ from tests.conftest import read_rows
 from tests.model import Feed, classify, merge_serving, strict_json, utc
 from tests.util import assert_same, bag
 from wideload.plans import outputs, reports_warehouse
+from wideload.sources.messages import MESSAGE_SCHEMA
 
 LOCAL = dt.timezone(dt.timedelta(hours=8))
 
@@ -92,3 +93,22 @@ def test_user_writer_stores_every_row_under_its_own_key(spark, case):
     rows = [tuple(r.values())[:2] for r in read_rows(f"{base}/result_rows.parquet")]
     assert bag((r.id, r.name) for r in stored) == bag(rows)
     assert len({r.row_key for r in stored}) == len(rows) and all(r.row_key[14] == "4" for r in stored)
+
+
+def test_members_of_texts_with_equal_seq(spark, tmp_path):
+    """The greater text wins, wherever it comes from. All rows are made up."""
+    def report(version, rid="1"):
+        return f'{{"id":"{rid}","softVer":"{version}","vin":"V"}}'
+
+    tables = {
+        "serving_cells": ("row_key string, family string, qualifier string, value string, seq long", [
+            ("V", "cf1", "1", report("b"), 5), ("V", "cf1", "1", report("z"), 4), ("V", "cf1", "2", report("d", "2"), 5),
+            ("V", "cf0", "1", report("y"), 9)]),
+        "report_messages": (MESSAGE_SCHEMA, [
+            (5, 0, None, None, report("a")), (5, 0, None, None, report("e", "2")), (5, 0, None, None, report("e", "2")),
+            (6, 0, None, None, report("f", "3"))]),
+    }
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = reports_warehouse.serving_report_members(spark, str(tmp_path)).collect()
+    assert sorted((r.report_id, r.report_seq, r.soft_ver) for r in found) == [("1", 5, "b"), ("2", 5, "e"), ("3", 6, "f")]

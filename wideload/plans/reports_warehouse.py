@@ -14,7 +14,7 @@ from wideload.operators.reports import code_entries, current_members, number_mem
 from wideload.plans.common import accepted_messages
 from wideload.plans.current import current_systems
 from wideload.plans.faults import FAULT_COLUMNS, fault_events
-from wideload.plans.serving import merged_serving_cells
+from wideload.plans.serving import serving_cells
 from wideload.plans.streams import table_name
 from wideload.session import scratch_path
 from wideload.sinks.partitions import append_partitions, create_partitioned_table, overwrite_all_partitions
@@ -47,20 +47,45 @@ def publish_reports_to_warehouse(spark: SparkSession, base: str) -> DataFrame:
     return spark.table(name)
 
 
+def serving_report_members(spark: SparkSession, base: str) -> DataFrame:
+    """Software version and position from the serving table's reports after the stream is
+    merged in: vin, report_id, report_seq, soft_ver, lat and lng.
+
+    The members are read where the texts lie, so no text moves. Only if two different
+    texts of a cell share the greatest seq are these compared.
+    """
+    report = F.col("report")
+    stored = serving_cells(spark, base).where(F.col("family") == DEFAULT_FAMILY).select(
+        F.col("row_key").alias("vin"), F.col("qualifier").alias("report_id"), "seq", "value",
+        strict_variant(F.col("value")).alias("report"))
+    sent = accepted_messages(spark, base, keep_report=True).select(
+        "vin", F.col("id").alias("report_id"), F.col("msg_seq").alias("seq"), "value", "report")
+    members = F.struct(string_member(report, "softVer").alias("soft_ver"), number_member(report, "lat").alias("lat"),
+                       number_member(report, "lng").alias("lng"))
+    key = ["vin", "report_id"]
+    versions = stored.unionByName(sent).select(*key, "seq", "value", members.alias("members"))
+    path = scratch_path(spark, "report-members")
+    versions.select(*key, "seq", F.xxhash64("value").alias("text"), "members").groupBy(*key).agg(
+        F.max(F.struct("seq", "text", "members")).alias("last"), F.min(F.struct(-F.col("seq"), "text")).alias("other"),
+    ).withColumn("tied", F.col("last.text") != F.col("other.text")).write.parquet(path)
+    newest = spark.read.parquet(path)
+    tied = newest.where("tied").select(*key)
+    found = newest.where("NOT tied").select(*key, F.col("last.seq").alias("report_seq"), "last.members.*")
+    if tied.isEmpty():
+        return found
+    compared = versions.join(tied, key, "left_semi").groupBy(*key).agg(
+        F.max(F.struct("seq", "value", "members")).alias("last"))
+    return found.unionByName(compared.select(*key, F.col("last.seq").alias("report_seq"), "last.members.*"))
+
+
 def fault_events_with_reports(spark: SparkSession, base: str) -> DataFrame:
     """Every fault event with the software version and position in its report.
 
     The report is the serving table's cell of the event's vin and report id after
     the stream is merged in. Events without one keep their row.
     """
-    cells = merged_serving_cells(spark, base).where(F.col("family") == DEFAULT_FAMILY)
-    report = F.col("report")
-    reports = cells.select("row_key", "qualifier", "seq", strict_variant(F.col("value")).alias("report")).select(
-        F.col("row_key").alias("vin"), F.col("qualifier").alias("report_id"), F.col("seq").alias("report_seq"),
-        string_member(report, "softVer").alias("soft_ver"), number_member(report, "lat").alias("lat"),
-        number_member(report, "lng").alias("lng"))
     events = fault_events(spark, base).select("vin", "report_id", "dtc_code", "ecu", "event_ts", "ds")
-    return events.join(reports, ["vin", "report_id"], "left").select(
+    return events.join(serving_report_members(spark, base), ["vin", "report_id"], "left").select(
         *events.columns, "report_seq", "soft_ver", "lat", "lng")
 
 
