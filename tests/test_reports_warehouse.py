@@ -112,3 +112,28 @@ def test_members_of_texts_with_equal_seq(spark, tmp_path):
         spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
     found = reports_warehouse.serving_report_members(spark, str(tmp_path)).collect()
     assert sorted((r.report_id, r.report_seq, r.soft_ver) for r in found) == [("1", 5, "b"), ("2", 5, "e"), ("3", 6, "f")]
+
+
+def test_vehicle_records(spark, case):
+    base, feed = case
+    reports, faults, names = {}, {}, {}
+    for vin, family, rid, value, seq, *_ in merge_serving(read_rows(f"{base}/serving_cells.parquet"), feed):
+        if family == "cf1":
+            reports.setdefault(vin, []).append((seq, rid.encode(), rid, value))
+    for e in read_rows(f"{base}/fault_events.parquet"):
+        faults.setdefault(e["vin"], []).append(e)
+    for r in read_rows(f"{base}/result_rows.parquet"):
+        if r["value"] is not None:
+            names.setdefault(r["id"], set()).add(r["value"])
+    expected = Counter()
+    for vin in reports.keys() | faults.keys():
+        own, events = sorted(reports.get(vin, []), reverse=True), faults.get(vin, [])
+        objects = (strict_json(value)[1] for *_, value in own)
+        places = [(number(o, "lat"), number(o, "lng")) for o in objects if isinstance(o, dict)]
+        place = next((p for p in places if None not in p and p != (0, 0)), (None, None))
+        expected[(
+            vin, tuple(sorted(names.get(vin, ()), key=str.encode)), len(own), own[0][2] if own else None,
+            own[0][0] if own else None, *place, len({e["dtc_code"].strip(" ").upper() for e in events}),
+            max((utc(e["event_ts"]) for e in events), default=None))] += 1
+    found = reports_warehouse.publish_vehicle_records(spark, base).collect()
+    assert_same([(r.vin, tuple(r.names), *r[2:]) for r in found], expected)

@@ -44,6 +44,7 @@ JOBS: dict[str, Job] = {
     ]),
     **_public_jobs(reports_warehouse, [
         "publish_reports_to_warehouse", "fault_events_with_reports", "fault_events_as_of_report",
+        "publish_vehicle_records",
     ]),
     **_public_jobs(faults, [
         "fault_events_daily_summary", "fault_code_counts", "fault_events_dedup", "fault_partition_inventory",

@@ -16,8 +16,10 @@ from wideload.plans.current import current_systems
 from wideload.plans.faults import FAULT_COLUMNS, fault_events
 from wideload.plans.serving import serving_cells
 from wideload.plans.streams import table_name
+from wideload.plans.warehouse import result_rows
 from wideload.session import scratch_path
 from wideload.sinks.partitions import append_partitions, create_partitioned_table, overwrite_all_partitions
+from wideload.sinks.tables import replace_table
 
 REPORT_TABLE_DDL = ("vin string, report_id string, report_ts timestamp, lat double, lng double, "
                     "mileage_km double, battery double, soft_ver string, seq bigint, ds string")
@@ -132,3 +134,30 @@ def fault_events_as_of_report(spark: SparkSession, base: str) -> DataFrame:
                        order=("latest_seq",))
     return joined.select("vin", "report_id", "dtc_code", "ecu", "event_ts", "ds", "latest.latest_id", "latest.latest_seq",
                          "latest.latest_ts", "latest.soft_ver")
+
+
+def vehicle_records(spark: SparkSession, base: str) -> DataFrame:
+    """One record per vehicle with stored reports or fault events: its names, number of
+    reports, last report, last known position and fault history."""
+    usable = F.expr("lat IS NOT NULL AND lng IS NOT NULL AND NOT (lat = 0 AND lng = 0)")
+    reports = serving_report_members(spark, base).groupBy("vin").agg(
+        F.count(F.lit(1)).alias("reports"), F.max(F.struct("report_seq", "report_id")).alias("last"),
+        F.max(F.when(usable, F.struct("report_seq", "report_id", "lat", "lng"))).alias("place"))
+    faults = fault_events(spark, base).select("vin", ascii_upper(strip_spaces(F.col("dtc_code"))).alias("code"), "event_ts")
+    history = faults.groupBy("vin").agg(
+        F.count_distinct("code").alias("fault_codes"), F.max("event_ts").alias("last_fault_ts"))
+    names = result_rows(spark, base).where("name IS NOT NULL").select(F.col("id").alias("vin"), "name").distinct()
+    named = names.groupBy("vin").agg(F.array_sort(F.collect_list("name")).alias("names"))
+    zero = F.lit(0).cast("bigint")
+    return reports.join(history, "vin", "full").join(named, "vin", "left").select(
+        "vin", F.coalesce("names", F.array().cast("array<string>")).alias("names"),
+        F.coalesce("reports", zero).alias("reports"), F.col("last.report_id").alias("last_report_id"),
+        F.col("last.report_seq").alias("last_seq"), "place.lat", "place.lng",
+        F.coalesce("fault_codes", zero).alias("fault_codes"), "last_fault_ts")
+
+
+def publish_vehicle_records(spark: SparkSession, base: str) -> DataFrame:
+    """Replace the table of vehicle records that the data service reads, and read it."""
+    name = table_name("vehicle_records")
+    replace_table(spark, vehicle_records(spark, base), name, scratch_path(spark, "vehicle-records"))
+    return spark.table(name)
