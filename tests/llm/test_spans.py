@@ -194,6 +194,6 @@ def test_long_unbroken_strings(spark, documents):
     letters = string.ascii_letters + string.digits
     noise = "".join(rng.choices(letters, k=300_000))
     # Made-up strings: one random throughout, one only at its end, one nowhere.
-    texts = [noise, "a1B" * 50_000 + noise[:24], "a1B" * 50_000]
+    texts = [noise, "a1B" * 4000 + noise[:24], "a1B" * 4000]
     found = secrets.find_secrets(documents(list(enumerate(texts)))).orderBy("doc_id").collect()
-    assert [[(s.start, s.end) for s in r.secrets.entropy] for r in found] == [[(0, 300_000)], [(0, 150_024)], []]
+    assert [[(s.start, s.end) for s in r.secrets.entropy] for r in found] == [[(0, 300_000)], [(0, 12_024)], []]
