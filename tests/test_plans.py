@@ -70,3 +70,9 @@ def test_sessions_and_heavy_vehicles_read_the_feed_once(spark, data_root):
         df.collect()
         plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
         assert plan.count("FileScan") == 1, job.__name__
+
+
+def test_fault_episodes_gather_nothing_in_the_driver(spark, base):
+    df = current.vehicle_fault_episodes(spark, base)
+    df.collect()
+    assert "Broadcast" not in plan(df)
