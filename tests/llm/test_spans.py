@@ -183,6 +183,17 @@ def test_numbers_without_country_code_are_found_where_they_are_common(documents)
         assert [s.found for s in spans] == [re.search(r"(\+1 )?\(.*?-[0-9]{4}", text)[0]]
 
 
+def test_trees_learn_from_all_documents(spark):
+    """Only four of 40,000 documents hold numbers, those with the greatest hashes."""
+    numbers = F.lit("call +1 (415) 555-2671 about order no. 482910 today")
+    held_out = F.xxhash64(F.lit("cut"), "doc_id") % 4 == 0
+    ids = spark.range(40_000).select(F.col("id").alias("doc_id"))
+    chosen = [r.doc_id for part in (held_out, ~held_out)
+              for r in ids.where(part).orderBy(F.xxhash64("doc_id").desc()).limit(2).collect()]
+    docs = ids.withColumn("text", F.when(F.col("doc_id").isin(chosen), numbers).otherwise("no numbers"))
+    assert pii.fit(docs) is not None
+
+
 def test_matches_in_texts_with_very_many(documents):
     docs = with_matches(documents([(1, "ab1 " * 3000)]), "text", {"m": ("[0-9]", F.lit(True))})
     places = [s.start for s in docs.first().m]

@@ -4,10 +4,10 @@ Strict patterns with checks find what is certain. Beside them, loose patterns
 propose whatever resembles an address or a number, and gradient-boosted trees
 judge these candidates by their form and by the words before them. The trees learn
 to tell candidates that the strict patterns confirm from those that clearly are
-something else, such as dates and order numbers, on a bounded sample of the
-documents. They do not see the country code that confirms a phone number, so they
-also find numbers without one. The score from which a candidate counts is set on a
-part of the sample that the trees have not seen.
+something else, such as dates and order numbers, in all documents. They do not see
+the country code that confirms a phone number, so they also find numbers without
+one. The score from which a candidate counts is set on the quarter of the documents
+that the trees have not seen.
 """
 
 from __future__ import annotations
@@ -46,8 +46,6 @@ CONTEXT_WORDS = (
     r"(?i)(?:order|version|isbn|page|figure|no\.|nr\.|#)\s*$",
     r"[A-Za-z0-9_=/]$",
 )
-MAX_TRAINING_DOCS = 20_000
-MAX_TRAINING_CANDIDATES = 50_000
 PRECISION = 0.98
 CUTS = tuple(x / 100 for x in range(50, 100, 5)) + (0.98,)
 
@@ -152,30 +150,35 @@ def nested(node) -> list | float:
     return [split.featureIndex(), split.threshold(), nested(node.leftChild()), nested(node.rightChild())]
 
 
-def fit(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS, max_candidates: int = MAX_TRAINING_CANDIDATES) -> Judge | None:
-    """Train on the candidates of at most ``max_docs`` documents, picked by hash.
+def fit(docs: DataFrame) -> Judge | None:
+    """Train on the candidates of all documents.
 
     Candidates that are neither confirmed nor clearly something else have no label
-    and are left out. Without labels of both kinds there is no judge.
+    and are left out. Those with the same features and label are one row that weighs
+    as many. Without labels of both kinds there is no judge.
     """
-    # At most max_docs ids.
-    ids = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
-    sample = certain_and_loose(docs.select("doc_id", "text").join(F.broadcast(ids.distinct()), "doc_id", "left_semi"))
     certain = [F.col(f"pii_{k}") for k in KINDS]
-    candidates = sample.select("doc_id", F.explode(F.transform("pii_loose", lambda s: F.struct(
-        s["features"].alias("features"),
-        F.when(F.size(outside(F.array(s), *certain)) == 0, 1.0).when(is_something_else(s), 0.0)
-        .alias("label")))).alias("c")).select("doc_id", "c.*").where("label is not null")
-    rows = saved(candidates.orderBy(F.xxhash64("doc_id", "features"), "label").limit(max_candidates), "candidates")
-    unseen = F.xxhash64(F.lit("cut"), "doc_id") % 4 == 0
-    seen = rows.where(~unseen).withColumn("vector", array_to_vector("features"))
+    candidates = certain_and_loose(docs.select("doc_id", "text")).select("doc_id", F.explode(F.transform(
+        "pii_loose", lambda s: F.struct(
+            s["features"].alias("features"),
+            F.when(F.size(outside(F.array(s), *certain)) == 0, 1.0).when(is_something_else(s), 0.0)
+            .alias("label")))).alias("c")).select("doc_id", "c.*").where("label is not null")
+    unseen = (F.xxhash64(F.lit("cut"), "doc_id") % 4 == 0).alias("unseen")
+    counts = candidates.groupBy(unseen, "features", "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    rows = saved(counts.orderBy("features", "label", "unseen"), "candidates")
+    seen = rows.where("not unseen").withColumn("vector", array_to_vector("features"))
     if seen.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=10, maxDepth=3, seed=1).fit(seen)
+    model = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="weight", maxIter=10, maxDepth=3, seed=1).fit(seen)
     judge = Judge([nested(t._java_obj.rootNode()) for t in model.trees], list(model.treeWeights), 0.0)
-    scored = rows.where(unseen).select("label", judge.score(F.col("features")).alias("score"))
-    right = scored.agg(*[F.avg(F.when(F.col("score") >= c, F.col("label"))) for c in CUTS]).first()
-    precise = [c for c, precision in zip(CUTS, right) if precision is not None and precision >= PRECISION]
+    scored = rows.where("unseen").select("label", "weight", judge.score(F.col("features")).alias("score"))
+
+    def precision(cut: float) -> Column:
+        chosen = F.when(F.col("score") >= cut, F.col("weight"))
+        return F.try_divide(F.sum(chosen * F.col("label")), F.sum(chosen))
+
+    right = scored.agg(*[precision(c) for c in CUTS]).first()
+    precise = [c for c, share in zip(CUTS, right) if share is not None and share >= PRECISION]
     return judge._replace(cut=min(precise)) if precise else None
 
 
