@@ -6,7 +6,7 @@ import pytest
 
 from wideload.operators.cells import latest_cells
 from wideload.session import scratch_path
-from wideload.sinks.reconcile import COLUMNS, ServingCopy, digests, differing_keys, narrow, reconcile
+from wideload.sinks.reconcile import COLUMNS, ServingCopy, differences, digests, differing_keys, narrow, reconcile
 
 CELL = "row_key string, family string, qualifier string, value string, seq long"
 
@@ -60,3 +60,12 @@ def test_empty_tables_and_equal_ranges(spark):
     assert differing_keys(none, none).isEmpty() and differing_keys(some, some).isEmpty()
     assert differing_keys(some, none).count() == differing_keys(none, some).count() == 20
     assert digests(narrow(some, 1)).first() == digests(narrow(some.orderBy("seq").repartition(3), 1)).first()
+
+
+def test_texts_are_filtered_before_they_move(spark):
+    a, b = (Copy(spark, name, [("V", "cf1", str(i), name * (i == 7), i) for i in range(20)]) for name in "ab")
+    found = differences(a.copy, b.copy)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Each semi-join with the differing keys is below the aggregate that picks the visible cell.
+    assert plan.count("Join LeftSemi") == 2
+    assert [(r.qualifier, r.newest, r.value) for r in found.collect()] == [("7", "b", "b")]

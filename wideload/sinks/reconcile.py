@@ -2,8 +2,9 @@
 
 The tables are compared by digests first: each range of keys has the number of its
 cells and a sum over their hashes, whatever their order. Only ranges with different
-digests are looked at cell by cell, on keys, seqs and hashes of the values. Texts are
-read for the differing cells alone.
+digests are looked at cell by cell, on keys, seqs and hashes of the values. These small
+columns and the differing keys are stored, so each copy is resolved once for them. Texts
+are read for the differing cells alone; when these are few, no other text is moved.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wideload.operators.cells import CELL_KEY
+from wideload.session import scratch_path
 
 COLUMNS = (*CELL_KEY, "value", "seq")
 RANGES = 4096
@@ -30,6 +32,13 @@ class ServingCopy:
     merge: Callable[[DataFrame], None]
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def narrow(cells: DataFrame, ranges: int) -> DataFrame:
     """Keys with their range, seq and a hash that stands for seq and value."""
     return cells.select(*CELL_KEY, "seq", F.pmod(F.xxhash64(*CELL_KEY), F.lit(ranges)).alias("range"),
@@ -45,7 +54,7 @@ def digests(cells: DataFrame) -> DataFrame:
 def differing_keys(a: DataFrame, b: DataFrame, ranges: int = RANGES) -> DataFrame:
     """Keys of the cells that only one table has or whose seq or value differ, with
     ``a_seq`` and ``b_seq``. Each table holds one cell per key."""
-    a, b = narrow(a, ranges), narrow(b, ranges)
+    a, b = (stored(narrow(side, ranges), "narrow") for side in (a, b))
     both = digests(a).alias("a").join(digests(b).alias("b"), "range", "full")
     same = F.col("a.n").eqNullSafe(F.col("b.n")) & F.col("a.total").eqNullSafe(F.col("b.total"))
     # At most ``ranges`` small numbers.
@@ -69,9 +78,11 @@ def differences(a: ServingCopy, b: ServingCopy, ranges: int = RANGES) -> DataFra
     """The differing cells: key, ``a_seq``, ``b_seq``, the name of the ``newest`` copy,
     and that copy's ``value`` and ``seq``."""
     cells = {"a": a.read(), "b": b.read()}
-    found = differing_keys(cells["a"], cells["b"], ranges)
+    found = keys = stored(differing_keys(cells["a"], cells["b"], ranges), "differing")
     for name, side in cells.items():
-        found = found.join(side.select(*CELL_KEY, F.col("value").alias(f"{name}_value")), list(CELL_KEY), "left")
+        # A short list of keys is broadcast, and then filters the cells where they are read.
+        texts = side.join(keys.select(*CELL_KEY), list(CELL_KEY), "left_semi")
+        found = found.join(texts.select(*CELL_KEY, F.col("value").alias(f"{name}_value")), list(CELL_KEY), "left")
     a_wins = newer("a_seq", "a_value", "b_seq", "b_value")
     return found.select(
         *CELL_KEY, "a_seq", "b_seq", F.when(a_wins, a.name).otherwise(b.name).alias("newest"),
