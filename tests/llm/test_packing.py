@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -86,3 +87,30 @@ def test_word_memory_keeps_within_its_bytes():
         assert words.of(word) == fresh.of(word)
         assert sum(len(k) + len(v) + packing.ENTRY_BYTES for k, v in words.items()) <= 200_000
         assert max(map(len, words), default=0) <= packing.LONGEST_KEPT
+
+
+def test_texts_have_the_ids_of_the_tokenizer():
+    # Made-up texts of all kinds of characters: contractions, composed letters, names of special tokens.
+    rng = random.Random(2)
+    signs = "aAbesStTlLmMdrRvV''''__--.,0123 \n\tÉ́Σİß \x1c中’<|>"
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 30))) for _ in range(20_000)]
+    texts += [form.format(chr(c)) for c in range(0x3100) for form in ("a{}b", "1{} x", "{}'s", "'S{}", "e{}́.")]
+    texts += ["<|startoftext|>a <|STARTOFTEXT|> b<|endoftext|>"]
+    expected = Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)
+    found = packing.TextIds(TOKENIZER).of(pa.array([t.encode() for t in texts]))
+    for text, want, got in zip(texts, expected, found, strict=True):
+        assert want.ids == np.frombuffer(got, "<u4").tolist(), text
+
+
+def test_new_words_of_known_letters_need_no_encoding_of_their_own():
+    encoder = packing.TextIds(TOKENIZER)
+    texts = pa.array(["Wherethnd, l'été's 1998 (дом)".encode(), b"wherethnd\x1cx"])
+    assert len(list(encoder.of(texts))) == 2
+    assert list(encoder.others) == [b"wherethnd\x1cx"]
+
+
+def test_slices_hold_all_texts():
+    texts = pa.array([b"", b"abc", b"d" * 50, b"", b"ef"])
+    for most in (1, 4, 1000):
+        assert pa.concat_arrays(packing.byte_slices(texts, most)).equals(texts)
+    assert [len(s) for s in packing.byte_slices(texts[:0], 4)] == [0]

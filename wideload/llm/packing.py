@@ -10,12 +10,17 @@ places in the plan.
 """
 
 import os
+import re
 import zlib
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
+from unicodedata import normalize
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -31,6 +36,23 @@ ROWS_PER_PART = 200_000
 MEMORY_BYTES = 48 << 20
 LONGEST_KEPT = 64
 ENTRY_BYTES = 170
+# Texts are encoded together up to this size.
+BYTES_AT_ONCE = 8 << 20
+# How the vocabulary marks a token that ends a word.
+WORD_END = "</w>"
+# Latin, Greek, Cyrillic and Armenian with common punctuation, but without what Python sorts
+# or lowers in another way than the tokenizer: spaces, digits of other scripts and the capital sigma.
+KNOWN = "".join(
+    c for c in map(chr, [*range(0x590), *range(0x2010, 0x2028), *range(0x2030, 0x205F), 0x20AC])
+    if not c.isspace() and (c.isascii() or not c.isnumeric()) and c != "\u03a3"
+)
+# Other characters, and the start of a special token's name.
+OTHER = re.compile(rf"[^{re.escape(KNOWN)}]|<\|")
+# Signs and digits in a row, with the letters of a contraction if one apostrophe stands before them.
+# Known characters stay below 0x3000 when lowered or composed.
+SIGNS = re.compile(
+    rf"[^\s{''.join(filter(str.isalpha, map(chr, range(0x3000))))}]+(?:(?<=')(?<![^\w\s]')(?<!_')(?:[stmd]|re|ve|ll))?"
+)
 PIECES_TYPE = pa.list_(pa.struct([
     ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
 ]))
@@ -40,40 +62,20 @@ PIECES_DDL = "array<struct<piece:int, start:long, length:long, ids_crc32:long>>"
 class WordIds(dict):
     """Token ids, as little-endian 32-bit integers, of words between white space.
 
-    The tokenizer drops white space and never joins characters across it, so a
-    text's ids are those of its words in turn. Words are encoded once and
-    remembered, unless they are long; the memory is emptied at ``most_bytes``.
-    The tokenizer also lowers all letters and parts letters and digits from signs,
-    so capitals and a closing sign need no encoding of their own.
+    Words are encoded once and remembered, unless they are long; the memory is
+    emptied at ``most_bytes``.
     """
 
     def __init__(self, path: str, most_bytes: int = MEMORY_BYTES):
         from tokenizers import Tokenizer
 
         super().__init__()
-        tokenizer = Tokenizer.from_file(path)
-        self.encode, self.split_word = tokenizer.encode, tokenizer.model.tokenize
-        # How the model spells the letters of the Latin blocks.
-        self.spelling = {
-            ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0]
-            for c in map(chr, range(0x180)) if c.isalpha() and c == c.lower()
-        }
-        self.letters = frozenset(map(chr, self.spelling))
+        self.tokenizer = Tokenizer.from_file(path)
         self.most_bytes, self.held_bytes = most_bytes, 0
 
     def __missing__(self, word: bytes) -> bytes:
-        # Names of special tokens stand in angle brackets and keep their case.
-        lower = word if b"<" in word else word.lower()
-        if lower != word:
-            ids = self[lower]
-        elif word[-1:] in b".,;:!?" and word[-2:-1].isalnum():
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            text = word.decode("utf-8", "replace")
-            if self.letters.issuperset(text):
-                ids = array("I", [t.id for t in self.split_word(text.translate(self.spelling))]).tobytes()
-            else:
-                ids = array("I", self.encode(text, add_special_tokens=False).ids).tobytes()
+        text = word.decode("utf-8", "replace")
+        ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if len(word) <= LONGEST_KEPT:
             size = len(word) + len(ids) + ENTRY_BYTES
             self.held_bytes += size
@@ -87,17 +89,83 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-_LOADED: dict[str, WordIds] = {}
+class TextIds:
+    """Token ids, as little-endian 32-bit integers, of many texts at once.
 
+    The tokenizer drops white space and never joins characters across it, so a
+    text's ids are those of its words in turn, and each distinct word is encoded once.
+    The tokenizer joins the bytes of a word by rank, its last byte marked as the end.
+    ``tiktoken`` does the same faster, with a space as the mark, once letters, digits
+    and signs stand apart. Words with other characters go to the tokenizer itself.
+    """
 
-def word_ids(path: str) -> WordIds:
-    """One table per tokenizer and Python worker, kept from task to task."""
+    def __init__(self, path: str):
+        from tiktoken import Encoding
+
+        self.others = WordIds(path)
+        # The vocabulary writes each byte as a visible character.
+        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in visible]
+        byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        ranks = {
+            bytes(map(byte.get, token.removesuffix(WORD_END))) + b" " * token.endswith(WORD_END): rank
+            for token, rank in self.others.tokenizer.get_vocab(with_added_tokens=False).items()
+        }
+        self.encoding = Encoding(os.path.basename(path), pat_str=r"\S+ |\n", mergeable_ranks=ranks, special_tokens={})
+        self.line_end = ranks[b"\n"]
+
+    def of_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and where in them those of each word start and how many they are."""
+        lines = b"\n".join(words).decode("utf-8", "replace").split("\n")
+        others = [i for i, line in enumerate(lines) if OTHER.search(line)]
+        for i in others:
+            lines[i] = ""
+        text = SIGNS.sub(r" \g<0> ", normalize("NFC", " \n".join([*lines, ""])).lower())
+        for digit in "0123456789":
+            text = text.replace(digit, f" {digit} ")
+        ids = self.encoding.encode_to_numpy(text, disallowed_special=())
+        ends = np.flatnonzero(ids == self.line_end)
+        sizes = np.diff(ends, prepend=-1) - 1
+        starts = ends - sizes
+        if others:
+            more = [np.frombuffer(self.others[words[i]], np.uint32) for i in others]
+            sizes[others] = [len(m) for m in more]
+            starts[others] = len(ids) + np.cumsum(sizes[others]) - sizes[others]
+            ids = np.concatenate([ids, *more])
+        return ids, starts, sizes
+
+    def of(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text, given as bytes."""
+        split = pc.ascii_split_whitespace(texts.view(pa.string()))
+        words = split.flatten().dictionary_encode()
+        ids, starts, sizes = self.of_words(words.dictionary.view(pa.binary()).to_pylist())
+        used = words.indices.to_numpy()
+        n_ids = sizes[used]
+        ends = np.cumsum(n_ids)
+        ids = ids[np.repeat(starts[used] - ends + n_ids, n_ids) + np.arange(n_ids.sum())]
+        for start, end in pairwise(np.append(0, ends)[split.offsets.to_numpy()].tolist()):
+            yield ids[start:end].tobytes()
+
+
+_LOADED: dict[str, TextIds] = {}
+
+
+def text_ids(path: str) -> TextIds:
+    """One encoder per tokenizer and Python worker, kept from task to task."""
     if path not in _LOADED:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _LOADED[path] = WordIds(path)
+        _LOADED[path] = TextIds(path)
     return _LOADED[path]
 
 
+def byte_slices(texts: pa.Array, most_bytes: int) -> Iterator[pa.Array]:
+    """Cut an array of texts where its bytes pass a multiple of ``most_bytes``."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // most_bytes)) + 1
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield texts.slice(start, end - start)
+
+
 def token_pieces(text: Column, tokenizer_path: str, capacity: int = CAPACITY) -> Column:
     """Tokenize texts, given as bytes, and cut those longer than ``capacity``.
 
@@ -109,15 +177,16 @@ def token_pieces(text: Column, tokenizer_path: str, capacity: int = CAPACITY) ->
 
     @F.arrow_udf(PIECES_DDL)
     def per_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = word_ids(tokenizer_path)
+        encoder = text_ids(tokenizer_path)
         for texts in batches:
             out = []
-            for t in texts:
-                ids = words.of(t.as_py()) + end
-                out.append([
-                    {"piece": i, "start": at // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
-                    for i, at in enumerate(range(0, len(ids), step)) for part in (ids[at:at + step],)
-                ])
+            for part in byte_slices(texts, BYTES_AT_ONCE):
+                for ids in encoder.of(part):
+                    ids += end
+                    out.append([
+                        {"piece": i, "start": at // 4, "length": len(cut) // 4, "ids_crc32": zlib.crc32(cut)}
+                        for i, at in enumerate(range(0, len(ids), step)) for cut in (ids[at:at + step],)
+                    ])
             yield pa.array(out, PIECES_TYPE)
 
     return per_batch(text)
