@@ -1,18 +1,16 @@
 """Align the tokens of two tokenizers over the same texts.
 
-Both tokenizers encode whole texts. Where a token of each ends at the same byte, the
-text can be cut, and the cuts in front of a space also repeat across texts: between
-two of them mostly lies one word. These windows of token ids are aligned once and
-remembered by their ids. Within a window, tokens that share bytes are linked, and each
-further shared end closes a group of tokens that stand for the same bytes.
+Both tokenizers encode whole texts. The bytes at which a token of either ends cut a
+text into stretches, each of which lies in one token of both: these two are linked.
+Where a token of both ends, a group of tokens that stand for the same bytes closes.
 """
 
 from __future__ import annotations
 
 import os
-from array import array
 from base64 import b64decode
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A pair of ids is one number: the first id times this, plus the second.
 SECOND = 1 << 20
 TEXTS_AT_ONCE = 256
-# What a worker remembers: so many windows, and none with more tokens.
+# The groups of a long text are written out in windows of so many.
 MOST_WINDOWS = 400_000
-LONGEST_KEPT = 32
 
 
 class Vocabulary:
@@ -42,8 +39,6 @@ class Vocabulary:
         self.sizes = np.array([len(t) for t in tokens], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
-        self.spaced = np.array([t.startswith(b" ") for t in tokens])
-        self.names = [str(i) for i in range(len(tokens))]
 
     def spell(self, ids: np.ndarray) -> np.ndarray:
         """The bytes that the ids stand for, joined."""
@@ -83,59 +78,17 @@ class PieceTokenizer:
         return [np.array(ids, np.int32) for ids in self.model.encode(texts, num_threads=1)]
 
 
-class Windows:
-    """Alignments of runs of ids, numbered in the order in which they were first met."""
-
-    def __init__(self, first: Vocabulary, second: Vocabulary):
-        self.first, self.second = first, second
-        self.sizes = first.sizes.tolist(), second.sizes.tolist()
-        self.forget()
-
-    def forget(self) -> None:
-        self.numbers: dict[bytes, int] = {}
-        self.groups: list[str] = []
-        self.n_groups = array("q")
-        # The links of all windows in a row, and where those of each window end.
-        self.links, self.link_ends = array("q"), array("q")
-
-    def add(self, a: list[int], b: list[int]) -> int:
-        """Align two runs of ids that cover the same bytes."""
-        a_sizes, b_sizes = self.sizes
-        a_names, b_names = self.first.names, self.second.names
-        groups, i, j, n = "", 0, 0, 0
-        a_text, b_text = a_names[a[0]], b_names[b[0]]
-        ahead = a_sizes[a[0]] - b_sizes[b[0]]
-        while True:
-            self.links.append(a[i] * SECOND + b[j])
-            if ahead == 0:
-                groups += f"{a_text}|{b_text}"
-                i, j, n = i + 1, j + 1, n + 1
-                if i == len(a):
-                    break
-                groups += ";"
-                a_text, b_text = a_names[a[i]], b_names[b[j]]
-                ahead = a_sizes[a[i]] - b_sizes[b[j]]
-            elif ahead > 0:
-                j += 1
-                b_text += "," + b_names[b[j]]
-                ahead -= b_sizes[b[j]]
-            else:
-                i += 1
-                a_text += "," + a_names[a[i]]
-                ahead += a_sizes[a[i]]
-        self.groups.append(groups)
-        self.n_groups.append(n)
-        self.link_ends.append(len(self.links))
-        return len(self.groups) - 1
-
-
 class Aligner:
-    """Aligns batches of texts and keeps the windows it has seen."""
+    """Aligns batches of texts."""
 
     def __init__(self, byte_path: str, piece_path: str):
         self.encoders = ByteTokenizer(byte_path), PieceTokenizer(piece_path)
         self.first, self.second = (e.vocabulary for e in self.encoders)
-        self.windows = Windows(self.first, self.second)
+        # Each id as text, filled up with spaces, and a place for the sign behind it.
+        most = max(len(self.first.sizes), len(self.second.sizes))
+        width = len(str(most))
+        written = "".join(f"{i:>{width}}," for i in range(most)).encode()
+        self.written = np.frombuffer(written, np.uint8).reshape(most, width + 1)
 
     def tokens(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of each text by both tokenizers; none where these do not spell a
@@ -149,51 +102,39 @@ class Aligner:
         for text, a, b in zip(texts, *(encode(plain) for encode in self.encoders)):
             yield (a, b) if text and self.second.spell(b).tobytes() == b" " + text else (none, none)
 
-    def cut(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ends of all windows in both runs: shared ends before a space or the end."""
-        a_ends, b_ends = np.cumsum(self.first.sizes[a]), np.cumsum(self.second.sizes[b])
-        at = np.searchsorted(b_ends, a_ends)
-        shared = (b_ends[at] == a_ends) & np.append(self.first.spaced[a[1:]], True)
-        return np.flatnonzero(shared) + 1, at[shared] + 1
-
-    def numbered(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """The window numbers of two runs of ids that cover the same bytes."""
-        a_cuts, b_cuts = self.cut(a, b)
-        # Each window's ids side by side, the second kind marked, so that a slice is its key.
+    def write(self, a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> str:
+        """The groups as text, given how many ids of each run lie before the end of each group."""
         a_sizes, b_sizes = np.diff(a_cuts, prepend=0), np.diff(b_cuts, prepend=0)
-        keys = np.empty(len(a) + len(b), np.int32)
-        keys[np.arange(len(a)) + np.repeat(b_cuts - b_sizes, a_sizes)] = a
-        keys[np.arange(len(b)) + np.repeat(a_cuts, b_sizes)] = b + SECOND
-        whole, ends = keys.tobytes(), (4 * (a_cuts + b_cuts)).tolist()
-        numbers = self.windows.numbers
-        found, start = [], 0
-        for w, end in enumerate(ends):
-            key = whole[start:end]
-            start = end
-            number = numbers.get(key)
-            if number is None:
-                number = self.windows.add(a[a_cuts[w] - a_sizes[w]:a_cuts[w]].tolist(),
-                                          b[b_cuts[w] - b_sizes[w]:b_cuts[w]].tolist())
-                if len(key) <= 4 * LONGEST_KEPT:
-                    numbers[key] = number
-            found.append(number)
-        return np.array(found)
+        # The ids in the order of the text: a group's first kind, then its second.
+        ids = np.empty(len(a) + len(b), np.int32)
+        ids[np.arange(len(a)) + np.repeat(b_cuts - b_sizes, a_sizes)] = a
+        ids[np.arange(len(b)) + np.repeat(a_cuts, b_sizes)] = b
+        ends = a_cuts + b_cuts
+        signs = np.full(len(ids), ord(","), np.uint8)
+        signs[ends - b_sizes - 1] = ord("|")
+        signs[ends - 1] = ord(";")
+        parts = []
+        for start, end in pairwise([0, *ends[MOST_WINDOWS - 1:-1:MOST_WINDOWS].tolist(), len(ids)]):
+            shown = self.written[ids[start:end]]
+            shown[:, -1] = signs[start:end]
+            parts.append(shown[shown != ord(" ")].tobytes())
+        return b"".join(parts)[:-1].decode()
 
     def align(self, a: np.ndarray, b: np.ndarray) -> tuple[int, str, np.ndarray, np.ndarray]:
         """Number of groups, groups as text, distinct linked pairs and how often each occurs."""
         if not len(a):
             return 0, "", np.empty(0, np.int64), np.empty(0, np.int64)
-        if len(self.windows.groups) >= MOST_WINDOWS:
-            self.windows.forget()
-        found = self.numbered(a, b)
-        ends = np.frombuffer(self.windows.link_ends, np.int64)
-        last = ends[found]
-        first = np.where(found > 0, ends[found - 1], 0)
-        sizes = last - first
-        places = np.repeat(last - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-        pairs, times = np.unique(np.frombuffer(self.windows.links, np.int64)[places], return_counts=True)
-        n_groups = int(np.frombuffer(self.windows.n_groups, np.int64)[found].sum())
-        return n_groups, ";".join(map(self.windows.groups.__getitem__, found)), pairs, times
+        a_ends, b_ends = np.cumsum(self.first.sizes[a]), np.cumsum(self.second.sizes[b])
+        ends_a, ends_b = np.zeros((2, a_ends[-1] + 1), bool)
+        ends_a[a_ends], ends_b[b_ends] = True, True
+        cuts = np.flatnonzero(ends_a | ends_b)
+        ends_a, ends_b = ends_a[cuts], ends_b[cuts]
+        # How many tokens of each run have ended at a cut; the stretch before it lies in the next.
+        a_done, b_done = np.cumsum(ends_a), np.cumsum(ends_b)
+        links = a[a_done - ends_a].astype(np.int64) * SECOND + b[b_done - ends_b]
+        pairs, times = np.unique(links, return_counts=True)
+        shared = ends_a & ends_b
+        return int(shared.sum()), self.write(a, b, a_done[shared], b_done[shared]), pairs, times
 
     def columns(self, texts: list[bytes]) -> list[pa.Array]:
         """Arrow columns n_a, n_b, n_groups, groups and links."""
