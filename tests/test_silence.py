@@ -9,6 +9,7 @@ from tests.util import bag
 from wideload.plans import streams
 from wideload.session import configure, scratch_path
 from wideload.sources.messages import MESSAGE_SCHEMA, file_message_stream
+from wideload.streaming.silence import STRETCHES_DDL, joined, vehicle_stretches
 
 GAP = dt.timedelta(hours=72)
 
@@ -52,3 +53,30 @@ def test_late_messages_withdraw_silences_across_restarts(spark, data_root):
             "append").parquet(folder)
         found = streams.watch_silences(file_message_stream(spark, folder), "silent_vehicles_test", root)
         assert bag(found.collect()) == expected(seen)
+
+
+def test_stretches_join_across_the_gap_only(spark):
+    hour, rng = 3_600_000_000, random.Random(7)
+    # Times on whole hours, so that many are exactly the gap apart; some messages come twice.
+    messages = [("V" + str(rng.randrange(4)), rng.randrange(-300, 900) * hour, seq) for seq in range(120)]
+    messages += messages[:20]
+    rows = [(vin, ts, ts, seq, seq % 3, 1, 0, 5) for vin, ts, seq in messages]
+    # Of a vehicle that an earlier run stored too, only the latest run counts.
+    rows += [("V1", -999 * hour, 5000 * hour, 999, 1, 0, 9, 5), ("old", 0, hour, 1, 1, 0, 9, 5)]
+    schema = f"vin string, {STRETCHES_DDL}, _run bigint, _batch bigint, bucket int"
+    expected = [("old", 0, hour, 1, 1)]
+    for vin in {m[0] for m in messages}:
+        own = sorted({(ts, seq) for v, ts, seq in messages if v == vin})
+        starts = [i for i, m in enumerate(own) if i == 0 or m[0] - own[i - 1][0] > 24 * hour]
+        for i, end in zip(starts, [*starts[1:], len(own)]):
+            expected.append((vin, own[i][0], *own[end - 1], own[end - 1][1] % 3))
+    once = joined(spark.createDataFrame(rows, schema), 24)
+    for found in (once, joined(once.union(once), 24)):
+        assert bag(found.drop("_run", "_batch", "bucket").collect()) == bag(expected)
+
+
+def test_stretches_need_no_python(spark, data_root):
+    configure(spark)
+    feed = spark.read.parquet(f"{data_root}/sf0.001/report_messages.parquet")
+    plan = vehicle_stretches(feed)._jdf.queryExecution().executedPlan().toString()
+    assert "Pandas" not in plan and "Exchange" not in plan

stream_silent_vehicles: join stretches in the table merge, without Python state

Symptom: most of the stream's task time went to a Python call and a state store entry for each vehicle, although the result table stored the same stretches again.
Evidence: over 33,000 messages, task seconds per GB were 1465, of them 372 Python CPU. On a feed with a hot vehicle one stateful task read 3427 of 33000 rows.
Fix: the table merge joins stretches with built-in aggregates and windows. Messages of a vehicle in the same three days become one row before the shuffle.
Effect: at 1 GB of input CPU 1029 -> 508 s, shuffle 0.09 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.46 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 69 -> 113 MB; at 6 GB of input CPU 4186 -> 1714 s, shuffle 0.57 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.73 GB, longest task 48 -> 55 s, peak JVM execution memory of a task 235 -> 352 MB; with hot keys, at 1 GB of input CPU 1041 -> 504 s, shuffle 0.09 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.46 GB, longest task 36 -> 27 s, peak JVM execution memory of a task 69 -> 113 MB.

@@ -15,7 +15,7 @@ which stages with ``write.jdbc`` and runs the database's MERGE.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,12 @@ from wideload.operators.cells import latest_cells
 
 class KeyedTable:
     """Catalog table ``name`` at ``root`` keyed on ``key``; rows with the greater
-    ``order`` tuple win."""
+    ``order`` tuple win.
+
+    With ``combine``, a merge keeps what this function makes of the stored and the
+    delivered rows instead. It gets all rows of a key together, with their ``bucket``, which
+    it must keep. Its result may not depend on how often or in which order rows come.
+    """
 
     def __init__(
         self,
@@ -36,6 +41,7 @@ class KeyedTable:
         key: Sequence[str],
         order: Sequence[str],
         buckets: int = 64,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark = spark
         self.name = name
@@ -43,6 +49,7 @@ class KeyedTable:
         self.key = tuple(key)
         self.order = tuple(order)
         self.buckets = buckets
+        self.combine = combine or self._latest
         self.columns = [f.name for f in spark.createDataFrame([], schema_ddl).schema.fields]
         if not spark.catalog.tableExists(name):
             spark.sql(
@@ -53,6 +60,10 @@ class KeyedTable:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        carry = [c for c in self.columns if c not in self.key and c not in self.order]
+        return latest_cells(rows, keys=(*self.key, "bucket"), order=self.order, carry=carry)
+
     def read(self) -> DataFrame:
         """The table's rows, without the bucket column."""
         return self.spark.table(self.name).select(*self.columns)
@@ -63,15 +74,12 @@ class KeyedTable:
         staging = f"{self.root}/staging/{run}"
         batch.select(*self.columns).withColumn("bucket", self._bucket()).write.mode("overwrite").parquet(staging)
         staged = self.spark.read.parquet(staging)
-        carry = [c for c in self.columns if c not in self.key and c not in self.order]
         # At most ``buckets`` small integers: the partitions this batch touches.
         touched = [r[0] for r in staged.select("bucket").distinct().collect()]
         if not touched:
             return
         current = self.spark.table(self.name).where(F.col("bucket").isin(touched))
-        merged = latest_cells(
-            current.unionByName(staged), keys=(*self.key, "bucket"), order=self.order, carry=carry
-        ).select(*self.columns, "bucket")
+        merged = self.combine(current.unionByName(staged)).select(*self.columns, "bucket")
         location = f"{self.root}/merged/{run}"
         merged.write.partitionBy("bucket").parquet(location)
         self._point_at(location, touched)

@@ -1,20 +1,16 @@
-"""Vehicles that fall silent, as a stream with state per vehicle.
+"""Vehicles that fall silent, as a stream that keeps a table of stretches.
 
-Messages of a vehicle that follow each other closely form a stretch. The state keeps
+Messages of a vehicle that follow each other closely form a stretch. The table keeps
 where each stretch starts and its last message, not the messages between. A message may
 arrive at any time: it starts a stretch, extends one or joins two, which withdraws the
-silence between them. Redelivered messages change nothing. So the state stays small,
+silence between them. Redelivered messages change nothing. So the table stays small,
 and its final content does not depend on batches, order or restarts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wideload.operators.reports import scanned_systems
 from wideload.operators.validate import classify
@@ -23,43 +19,44 @@ SILENT_HOURS = 72
 # A stretch: its first time, then time, log position and current fault codes of its
 # last message. Times are microseconds.
 STRETCH = ("started", "last_ts", "last_seq", "current_entries")
-STRETCHES_DDL = ", ".join(f"{name} array<bigint>" for name in STRETCH)
+STRETCHES_DDL = ", ".join(f"{name} bigint" for name in STRETCH)
 # Stands for the messages without a vehicle, which only move the clock.
 NO_VEHICLE = ""
 
 
-def joined(stretches: Iterable[tuple[int, ...]], gap: int) -> list[tuple[int, ...]]:
-    """Stretches in order of time, those at most ``gap`` apart made one."""
-    out: list[tuple[int, ...]] = []
-    for started, *last in sorted(stretches):
-        if out and started - out[-1][1] <= gap:
-            out[-1] = (out[-1][0], *max(out[-1][1:], tuple(last)))
-        else:
-            out.append((started, *last))
-    return out
-
+def joined(stretches: DataFrame, hours: int = SILENT_HOURS) -> DataFrame:
+    """Stretches of each vehicle, those at most ``hours`` apart made one.
 
-def vehicle_stretches(messages: DataFrame, hours: int = SILENT_HOURS) -> DataFrame:
-    """Per vehicle its stretches of messages, as parallel arrays, whenever they change."""
+    Where a vehicle has stretches of several runs of the stream, the latest run counts.
+    """
     gap = hours * 3_600_000_000
-    entries = F.flatten(F.transform(scanned_systems(F.col("report")), lambda s: s["entries"]))
-    current = F.size(F.filter(entries, lambda e: e["status"] == "current"))
-    times = classify(messages, keep_report=True).select(
-        F.coalesce("vin", F.lit(NO_VEHICLE)).alias("vin"), F.unix_micros("msg_ts").alias("ts"),
-        F.col("msg_seq").cast("bigint").alias("seq"),
-        F.when(F.col("report").isNotNull(), current).otherwise(0).cast("bigint").alias("entries"))
+    vehicle = ["bucket", "vin"]
+    started, batch = F.min("started").alias("started"), F.max("_batch").alias("_batch")
+    # Stretches that start in the same span of this length always belong together. Made one
+    # before the shuffle, they leave few rows even of a vehicle with very many messages.
+    span = (F.col("started") - F.pmod("started", F.lit(gap))).alias("span")
+    near = stretches.groupBy(*vehicle, "_run", span).agg(started, F.max(F.struct(*STRETCH[1:])).alias("last"), batch)
+    every = Window.partitionBy(*vehicle)
+    earlier = every.orderBy("started").rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.col("started") - F.max("last.last_ts").over(earlier) > gap
+    numbered = (
+        near.withColumn("latest_run", F.max("_run").over(every)).where("_run = latest_run")
+        .withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+        .withColumn("number", F.sum("apart").over(every.orderBy("started").rowsBetween(Window.unboundedPreceding, 0)))
+    )
+    return numbered.groupBy(*vehicle, "_run", "number").agg(started, F.max("last").alias("last"), batch).select(
+        *vehicle, "started", "last.*", "_run", "_batch")
 
-    def update(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        stretches = list(zip(*state.get)) if state.exists else []
-        for frame in frames:
-            ts = frame["ts"].tolist()
-            stretches = joined([*stretches, *zip(ts, ts, frame["seq"].tolist(), frame["entries"].tolist())], gap)
-        columns = tuple(map(list, zip(*stretches)))
-        state.update(columns)
-        yield pd.DataFrame({"vin": [key[0]], **{name: [values] for name, values in zip(STRETCH, columns)}})
 
-    return times.groupBy("vin").applyInPandasWithState(
-        update, f"vin string, {STRETCHES_DDL}", STRETCHES_DDL, "update", GroupStateTimeout.NoTimeout)
+def vehicle_stretches(messages: DataFrame) -> DataFrame:
+    """Each message as a stretch of its own, for :func:`joined`."""
+    entries = F.flatten(F.transform(scanned_systems(F.col("report")), lambda s: s["entries"]))
+    current = F.size(F.filter(entries, lambda e: e["status"] == "current"))
+    ts = F.unix_micros("msg_ts")
+    return classify(messages, keep_report=True).select(
+        F.coalesce("vin", F.lit(NO_VEHICLE)).alias("vin"), ts.alias("started"), ts.alias("last_ts"),
+        F.col("msg_seq").cast("bigint").alias("last_seq"),
+        F.when(F.col("report").isNotNull(), current).otherwise(0).cast("bigint").alias("current_entries"))
 
 
 def silences(vehicles: DataFrame, hours: int = SILENT_HOURS) -> DataFrame:
@@ -69,11 +66,9 @@ def silences(vehicles: DataFrame, hours: int = SILENT_HOURS) -> DataFrame:
     A silence is open, without ``resumed_at``, while the vehicle sends nothing; it counts
     once the latest message of the whole feed is more than ``hours`` later.
     """
-    clock = vehicles.agg(F.max(F.array_max("last_ts")).alias("clock"))
-    following = F.transform("started", lambda _, i: F.get("started", i + 1))
-    stretches = F.arrays_zip("last_ts", "last_seq", "current_entries", following.alias("next_ts"))
-    last = vehicles.where(F.col("vin") != NO_VEHICLE).select("vin", F.inline(stretches)).toDF(
-        "vin", "last_ts", "last_seq", "current_entries", "next_ts")
+    clock = vehicles.agg(F.max("last_ts").alias("clock"))
+    following = F.lead("started").over(Window.partitionBy("vin").orderBy("started"))
+    last = vehicles.where(F.col("vin") != NO_VEHICLE).withColumn("next_ts", following)
     long_ago = F.col("clock") - F.col("last_ts") > hours * 3_600_000_000
     # The clock is a single row.
     return last.where("current_entries > 0").join(F.broadcast(clock)).where(F.col("next_ts").isNotNull() | long_ago).select(
